@@ -10,12 +10,23 @@ they read back.  Parameters keep the defaults a daily run uses.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlog.functions import epoch_to_iso as _epoch_to_iso
 from offerlog.operators import activity, chain, nodes, quality, sequence, shaping
+from offerlog.plans import report as report_plans
+from offerlog.plans import sync
+from offerlog.session import ensure_checkpoint_dir, work_dir
+from offerlog.sinks import report as report_files
+from offerlog.sinks import store as store_ops
+from offerlog.sinks.store import RequestStore, SummaryVersions
 from offerlog.sources import calls as call_log
-from offerlog.sources.tables import read_table, scan_requests as _scan_requests, table_path
+from offerlog.sources import jdbc
+from offerlog.sources.tables import read_table, table_path
+from offerlog.sources.tables import scan_requests as _scan_requests
+from offerlog.streaming import rollups, sync_stream
 
 # The report date used when no clock is given: 2025-03-08 00:00 UTC, which
 # reports 2025-03-07.
@@ -243,3 +254,137 @@ def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def offer_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return activity.offer_value_quantiles(_requests(spark, root))
+
+
+# Jobs that write.  Each writes under a fresh folder of the shared work area.
+
+# Report date of a full sync run: 2025-03-15 02:00 UTC, which reports 2025-03-14.
+SYNC_AS_OF = 1742004000
+
+
+def _store(spark: SparkSession, root: str, name: str) -> RequestStore:
+    """A request store whose base is the stored table and whose appends go to a new folder."""
+    return RequestStore(spark, work_dir(spark, name), base=[table_path(root, "dp_requests")])
+
+
+def append_new_requests(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "append")
+    return store_ops.append_new_requests(store, read_table(spark, root, "fetched_records"))
+
+
+def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "sync")
+    return sync.incremental_sync(store, read_table(spark, root, "fetched_records"))
+
+
+def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    store = _store(spark, root, "backfill")
+    result = sync.backfill_gaps(
+        store, read_table(spark, root, "fetched_records"), read_table(spark, root, "rpc_calls")
+    )
+    return result.holes
+
+
+def gap_repair_paged(spark: SparkSession, root: str, per_page: int = 30) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    store = _store(spark, root, "paged-repair")
+    return sync.gap_repair_paged(
+        store, read_table(spark, root, "fetched_records"), read_table(spark, root, "rpc_calls"), per_page
+    )
+
+
+def batch_progress_log(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "batches")
+    return sync.batch_progress_log(store, read_table(spark, root, "fetched_records"))
+
+
+def decode_and_ingest_calls(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "ingest-calls")
+    quarantine = work_dir(spark, "quarantine")
+    return sync.decode_and_ingest_calls(store, read_table(spark, root, "rpc_calls"), quarantine).added
+
+
+def upsert_node_summary(spark: SparkSession, root: str) -> DataFrame:
+    versions = SummaryVersions(spark, work_dir(spark, "summary"))
+    new = nodes.node_summary(_requests(spark, root))
+    versions.write(store_ops.upsert_node_summary(new, read_table(spark, root, "dp_unique_requests")))
+    return versions.latest()
+
+
+def write_report_tsv(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    folder = work_dir(spark, "report")
+    path = report_files.write_report_tsv(nodes.daily_report(_requests(spark, root), as_of), folder, as_of)
+    return report_files.read_report_tsv(spark, path)
+
+
+def export_store_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return report_files.export_store_by_day(_requests(spark, root), work_dir(spark, "by-day"))
+
+
+def daily_report_export(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    result = report_plans.daily_report_export(
+        _requests(spark, root),
+        read_table(spark, root, "dp_unique_requests"),
+        SummaryVersions(spark, work_dir(spark, "summary")),
+        work_dir(spark, "report"),
+        as_of,
+    )
+    return result.report
+
+
+def sync_and_report(spark: SparkSession, root: str, as_of: int = SYNC_AS_OF) -> DataFrame:
+    result = report_plans.sync_and_report(
+        _store(spark, root, "full-run"),
+        read_table(spark, root, "fetched_records"),
+        read_table(spark, root, "rpc_calls"),
+        read_table(spark, root, "dp_unique_requests"),
+        SummaryVersions(spark, work_dir(spark, "summary")),
+        work_dir(spark, "report"),
+        work_dir(spark, "quarantine"),
+        as_of,
+    )
+    return result.report
+
+
+def daily_reports_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return report_plans.daily_reports_backfill(_requests(spark, root), work_dir(spark, "daily-reports"))
+
+
+def jdbc_roundtrip(spark: SparkSession, root: str, url: str | None = None, table: str = "dp_requests",
+                   num_partitions: int = 8) -> DataFrame:
+    """Round trip through a relational database.
+
+    Without a ``url`` an embedded in-memory Derby database is used, which
+    lives inside this application's JVM and is visible only to it.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:offerlog_{uuid.uuid4().hex[:12]};create=true"
+    return jdbc.jdbc_roundtrip(_requests(spark, root), url, table, num_partitions=num_partitions)
+
+
+def incremental_sync_stream(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "stream-store")
+    return sync_stream.incremental_sync_stream(
+        spark, store, table_path(root, "fetched_records"), work_dir(spark, "stream-checkpoint")
+    )
+
+
+def running_node_state(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.running_node_state(
+        spark, table_path(root, "dp_requests"), work_dir(spark, "state-checkpoint"), work_dir(spark, "node-state")
+    )
+
+
+def daily_active_nodes_stream(spark: SparkSession, root: str, lateness_days: int = 45) -> DataFrame:
+    return rollups.daily_active_nodes_stream(
+        spark, table_path(root, "dp_requests"), work_dir(spark, "daily-checkpoint"), work_dir(spark, "daily"),
+        lateness_days,
+    )
+
+
+def hourly_request_counts_stream(spark: SparkSession, root: str, lateness_days: int = 45) -> DataFrame:
+    return rollups.hourly_request_counts_stream(
+        spark, table_path(root, "fetched_records"), work_dir(spark, "hourly-checkpoint"), work_dir(spark, "hourly"),
+        lateness_days,
+    )

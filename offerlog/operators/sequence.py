@@ -120,7 +120,7 @@ def gap_runs(ids: DataFrame, lo: int | None, hi: int | None, id_col: str = "dpRe
 
 
 def expand_runs(runs: DataFrame, out_col: str = "dpRequestId", piece_ids: int = PIECE_IDS) -> DataFrame:
-    """One row per id of each run.
+    """One row per id of each run, with the run's other columns.
 
     Runs are first cut into pieces of at most ``piece_ids`` ids and the
     pieces are spread over tasks by hash, so one very long run does not
@@ -128,12 +128,14 @@ def expand_runs(runs: DataFrame, out_col: str = "dpRequestId", piece_ids: int =
     """
     n_pieces = floor_div(F.col("last_id") - F.col("first_id"), piece_ids)
     pieces = (
-        runs.withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), n_pieces)))
-        .withColumn("p_first", F.col("first_id") + F.col("k") * F.lit(piece_ids))
-        .withColumn("p_last", F.least(F.col("last_id"), F.col("p_first") + F.lit(piece_ids - 1)))
-        .repartition("p_first")
+        runs.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("bigint"), n_pieces)))
+        .withColumn("_p_first", F.col("first_id") + F.col("_k") * F.lit(piece_ids))
+        .withColumn("_p_last", F.least(F.col("last_id"), F.col("_p_first") + F.lit(piece_ids - 1)))
+        .repartition("_p_first")
     )
-    return pieces.select(F.explode(F.sequence("p_first", "p_last")).alias(out_col))
+    carried = [c for c in runs.columns if c != "last_id"]
+    ids = pieces.select(F.explode(F.sequence("_p_first", "_p_last")).alias(out_col), *carried)
+    return ids if len(carried) > 1 else ids.drop("first_id")
 
 
 def missing_id_runs(requests: DataFrame) -> DataFrame:
@@ -218,3 +220,33 @@ def lookup_requests(requests: DataFrame, ids: DataFrame, id_col: str = "dpReques
     return wanted.join(stored, "dpRequestId", "left").select(
         "dpRequestId", F.coalesce(F.col("found"), F.lit(False)).alias("found")
     )
+
+
+def ranked_missing_ids(runs: DataFrame, bucket_ids: int = BUCKET_IDS) -> DataFrame:
+    """Expand runs into ids with their 1-based rank among all missing ids.
+
+    The rank is the number of missing ids before the run plus the position
+    inside it.  Missing ids before a run are summed per id range in a small
+    table of range totals and, within the run's own range, by a window
+    partitioned by that range, so no step orders all runs in one task.
+    """
+    with_b = runs.withColumn("length", F.col("last_id") - F.col("first_id") + 1).withColumn(
+        "b", floor_div(F.col("first_id"), bucket_ids)
+    )
+    totals = with_b.groupBy("b").agg(F.sum("length").alias("total"))
+    before = totals.select(
+        "b",
+        F.coalesce(
+            F.sum("total").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("before_bucket"),
+    )
+    inside = F.coalesce(
+        F.sum("length").over(Window.partitionBy("b").orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    offsets = with_b.withColumn("inside", inside).join(F.broadcast(before), "b").select(
+        "first_id", "last_id", (F.col("before_bucket") + F.col("inside")).alias("offset")
+    )
+    ids = expand_runs(offsets, "dpRequestId")
+    rank = F.col("offset") + F.col("dpRequestId") - F.col("first_id") + 1
+    return ids.select("dpRequestId", rank.alias("rank"))

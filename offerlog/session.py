@@ -74,3 +74,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work area for one run."""
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    Jobs that run Python on executors (the fetch) need it.  The package is
+    zipped once per application into the shared work area and added with
+    ``addPyFile``; an installed package makes this a no-op in effect.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="offerlog-zip-")
+    archive = shutil.make_archive(os.path.join(staging, "offerlog"), "zip",
+                                  os.path.dirname(package_dir), os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
