@@ -51,3 +51,8 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller created earlier in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)

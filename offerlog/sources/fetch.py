@@ -84,11 +84,9 @@ def _fetch_one(client: Client, i: int, retries: int, delay: float, first_attempt
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
-    pdf = pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
-    for f in FETCH_SCHEMA.fields:
-        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            pdf[f.name] = pdf[f.name].astype("Int64")
-    return pdf
+    # Object columns of Python ints and None convert to nullable Arrow integers exactly.
+    names = FETCH_SCHEMA.fieldNames()
+    return pd.DataFrame({n: pd.Series([r.get(n) for r in rows], dtype="object") for n in names})
 
 
 def fetch_records(ids: DataFrame, client_factory: Callable[[], Client], retries: int = RETRIES,
@@ -104,7 +102,8 @@ def fetch_records(ids: DataFrame, client_factory: Callable[[], Client], retries:
         client = client_factory()
         for pdf in batches:
             rows = [_fetch_one(client, int(i), retries, delay, first_attempt) for i in pdf[id_col]]
-            yield _frame(rows)
+            if rows:
+                yield _frame(rows)
 
     return ids.select(F.col(id_col).cast("bigint").alias(id_col)).mapInPandas(fetch_partition, FETCH_SCHEMA)
 
@@ -122,7 +121,8 @@ def fetch_once(ids: DataFrame, client_factory: Callable[[], Client]) -> DataFram
                     got["outcome"] = "aborted"
                 got["attempts"] = int(attempt)
                 rows.append(got)
-            yield _frame(rows)
+            if rows:
+                yield _frame(rows)
 
     return ids.select("dpRequestId", "attempt").mapInPandas(fetch_partition, FETCH_SCHEMA)
 
