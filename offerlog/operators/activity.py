@@ -42,24 +42,30 @@ def daily_active_nodes(requests: DataFrame, closed: str = "neither") -> DataFram
     return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("active_nodes"))
 
 
-def approx_daily_active_nodes(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct active nodes per UTC day.
+# Sketch sizes (log2 of the number of HLL buckets).  The relative standard
+# error is about 1.04 / sqrt(2^k): 0.8% for the daily counts, 0.4% all time.
+DAILY_SKETCH_LG_K = 14
+TOTAL_SKETCH_LG_K = 16
 
-    Each task keeps one small sketch per day, so nothing is shuffled but
-    sketches; the set of days is exact.
+
+def approx_daily_active_nodes(requests: DataFrame, lg_k: int = DAILY_SKETCH_LG_K) -> DataFrame:
+    """HyperLogLog estimate of the distinct active nodes per UTC day.
+
+    Each task keeps one compact DataSketches HLL sketch per day and only
+    sketches are shuffled; the set of days is exact.  Sketches of days or
+    partitions can be merged later with ``hll_union_agg``.
     """
     return (
         _strictly_inside_day(requests)
         .groupBy("day")
-        .agg(F.approx_count_distinct("node", rsd).cast("double").alias("active_nodes_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("node", lg_k)).cast("double").alias("active_nodes_est"))
     )
 
 
-def approx_total_nodes(requests: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct normalised addresses, all time."""
-    return requests.agg(
-        F.approx_count_distinct(normalise_address("dproc"), rsd).cast("double").alias("total_nodes_est")
-    )
+def approx_total_nodes(requests: DataFrame, lg_k: int = TOTAL_SKETCH_LG_K) -> DataFrame:
+    """HyperLogLog estimate of the distinct normalised addresses, all time."""
+    sketch = F.hll_sketch_agg(normalise_address("dproc"), lg_k)
+    return requests.agg(F.hll_sketch_estimate(sketch).cast("double").alias("total_nodes_est"))
 
 
 def _day_span(days: DataFrame) -> DataFrame:

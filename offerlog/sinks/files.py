@@ -56,3 +56,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, such as a ``_SUCCESS`` marker."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, millis, -1)

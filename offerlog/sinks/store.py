@@ -87,6 +87,44 @@ class RequestStore:
         return path
 
 
+    def stage_groups(self, rows: DataFrame, key: str) -> str:
+        """Write ``rows`` in one job, one staging folder per value of ``key``.
+
+        Nothing staged is visible to readers until ``commit_group`` moves it
+        into the store.  Returns the staging folder.
+        """
+        staging = f"{self.root}/staging-{uuid.uuid4().hex[:12]}"
+        (
+            rows.select(key, *REQUEST_SCHEMA.fieldNames())
+            .repartitionByRange(key, "dpRequestId")
+            .sortWithinPartitions(key, "dpRequestId")
+            .write.partitionBy(key)
+            .parquet(staging)
+        )
+        return staging
+
+    def commit_groups(self, staging: str, key: str, groups: list[tuple[object, str]]) -> None:
+        """Move staged groups into the store in the given order, one part each.
+
+        ``groups`` lists ``(value, part name)``.  Each move is a rename of the
+        group's folder, and the ``_SUCCESS`` marker written after it makes
+        the part visible, so every group is committed before the next one.
+        Names that are already committed are skipped.
+        """
+        done = {folder.split("~", 1)[0] for folder in files.list_dirs(self.spark, self.parts_dir)
+                if files.committed(self.spark, self.part_path(folder))}
+        staged = set(files.list_dirs(self.spark, staging))
+        files.mkdirs(self.spark, self.parts_dir)
+        for value, name in groups:
+            folder = f"{key}={value}"
+            if name in done or folder not in staged:
+                continue
+            target = self.part_path(f"{name}~{uuid.uuid4().hex[:8]}")
+            files.rename(self.spark, f"{staging}/{folder}", target)
+            files.touch(self.spark, f"{target}/_SUCCESS")
+            done.add(name)
+
+
 def id_bounds(df: DataFrame, col: str = "dpRequestId") -> tuple[int | None, int | None]:
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     return row["lo"], row["hi"]
