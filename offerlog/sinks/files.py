@@ -25,6 +25,19 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def committed_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` holding a ``_SUCCESS`` marker, sorted.
+
+    One glob over the markers, rather than a check per folder, so the cost
+    is one listing however many folders there are.
+    """
+    fs, p = _fs(spark, f"{path.rstrip('/')}/*/_SUCCESS")
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return sorted(s.getPath().getParent().getName() for s in found)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``, sorted; empty when it is absent."""
     fs, p = _fs(spark, path)

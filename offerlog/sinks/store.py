@@ -41,24 +41,24 @@ class RequestStore:
         return f"{self.parts_dir}/{name}"
 
     def committed_parts(self) -> list[str]:
-        return [
-            self.part_path(n)
-            for n in files.list_dirs(self.spark, self.parts_dir)
-            if files.committed(self.spark, self.part_path(n))
-        ]
-
-    def read(self) -> DataFrame:
-        """The whole store with its declared schema; empty when nothing is stored."""
-        paths = [*self.base, *self.committed_parts()]
+        return [self.part_path(folder) for folder in files.committed_dirs(self.spark, self.parts_dir)]
+
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """The whole store with its declared schema; empty when nothing is stored.
+
+        ``parts`` is a listing from ``committed_parts`` taken by the caller,
+        to save listing the parts twice in one step or to read only some.
+        """
+        paths = [*self.base, *(self.committed_parts() if parts is None else parts)]
         if not paths:
             return self.spark.createDataFrame([], REQUEST_SCHEMA)
         return self.spark.read.schema(REQUEST_SCHEMA).parquet(*paths)
 
-    def committed_part(self, name: str) -> str | None:
+    def committed_part(self, name: str, parts: list[str] | None = None) -> str | None:
         """Path of the committed attempt of part ``name``, if there is one."""
-        for folder in files.list_dirs(self.spark, self.parts_dir):
-            if folder.split("~", 1)[0] == name and files.committed(self.spark, self.part_path(folder)):
-                return self.part_path(folder)
+        for path in self.committed_parts() if parts is None else parts:
+            if path.rsplit("/", 1)[-1].split("~", 1)[0] == name:
+                return path
         return None
 
     def has_part(self, name: str) -> bool:
@@ -69,15 +69,24 @@ class RequestStore:
 
         Each attempt writes its own folder ``<name>~<attempt>``; a name that
         already has a committed attempt is not written again, and a folder
-        left by a failed attempt is ignored by readers.  Rows are sorted by
-        index within each file, so that row-group statistics let later
-        range filters skip data.
+        left by a failed attempt is ignored by readers.
         """
         name = name or f"part-{uuid.uuid4().hex}"
         done = self.committed_part(name)
         if done is not None:
             return done
-        path = self.part_path(f"{name}~{uuid.uuid4().hex[:8]}")
+        return self.write_part(rows, name)
+
+    def write_part(self, rows: DataFrame, name: str, id_range: tuple[int, int] | None = None) -> str:
+        """Write a new attempt of part ``name``; rows sorted by index within each file.
+
+        The sort lets row-group statistics skip data under later range
+        filters.  ``id_range`` (lowest, highest index the rows can hold) is
+        recorded in the folder name, ``<name>~<attempt>~<lo>_<hi>``, so that
+        readers of a range can skip the whole part without opening it.
+        """
+        suffix = "" if id_range is None else f"~{id_range[0]}_{id_range[1]}"
+        path = self.part_path(f"{name}~{uuid.uuid4().hex[:8]}{suffix}")
         (
             rows.select(*REQUEST_SCHEMA.fieldNames())
             .sortWithinPartitions("dpRequestId")
@@ -111,8 +120,7 @@ class RequestStore:
         the part visible, so every group is committed before the next one.
         Names that are already committed are skipped.
         """
-        done = {folder.split("~", 1)[0] for folder in files.list_dirs(self.spark, self.parts_dir)
-                if files.committed(self.spark, self.part_path(folder))}
+        done = {folder.split("~", 1)[0] for folder in files.committed_dirs(self.spark, self.parts_dir)}
         staged = set(files.list_dirs(self.spark, staging))
         files.mkdirs(self.spark, self.parts_dir)
         for value, name in groups:
@@ -125,36 +133,68 @@ class RequestStore:
             done.add(name)
 
 
+def part_range(path: str) -> tuple[int, int] | None:
+    """The index range recorded in a part's folder name, or None when it has none."""
+    pieces = path.rstrip("/").rsplit("/", 1)[-1].split("~")
+    if len(pieces) < 3:
+        return None
+    lo, hi = pieces[2].split("_")
+    return int(lo), int(hi)
+
+
+def _overlaps(recorded: tuple[int, int] | None, wanted: tuple[int, int]) -> bool:
+    return recorded is None or (recorded[0] <= wanted[1] and wanted[0] <= recorded[1])
+
+
 def id_bounds(df: DataFrame, col: str = "dpRequestId") -> tuple[int | None, int | None]:
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     return row["lo"], row["hi"]
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, use_batch: bool = True) -> DataFrame:
+def new_rows(batch: DataFrame, stored: DataFrame, bounds: tuple[int, int], use_batch: bool = True) -> DataFrame:
     """Rows of ``batch`` (fetched records) for indexes the store lacks.
 
     One row per index is chosen by ``first_delivery`` and shaped for the
-    store.  The stored side is first limited to the batch's index range;
-    with parts sorted by index this prunes most of the store's row groups.
+    store.  The stored side is first limited to the batch's index range
+    ``bounds``; with parts sorted by index this prunes most of the store's
+    row groups.
     """
-    lo, hi = id_bounds(batch)
-    if lo is None:
-        return batch.sparkSession.createDataFrame([], REQUEST_SCHEMA)
+    lo, hi = bounds
     stored_ids = stored.select("dpRequestId").filter(F.col("dpRequestId").between(lo, hi))
     records = batch if use_batch or "batch_id" not in batch.columns else batch.drop("batch_id")
     chosen = first_delivery(records)
     return to_store_rows(chosen).join(stored_ids, "dpRequestId", "left_anti")
 
 
+def store_new_requests(store: RequestStore, batch: DataFrame, name: str | None = None) -> str | None:
+    """Write the rows of ``batch`` for indexes the store lacks as one part.
+
+    Returns the part's path, or None when part ``name`` is already committed
+    (a replayed step, which adds nothing).  The parts are listed once for
+    both the check and the read, and only the parts whose recorded index
+    range meets the batch's are read, so the cost of a step does not grow
+    with the number of earlier parts.
+    """
+    name = name or f"part-{uuid.uuid4().hex}"
+    parts = store.committed_parts()
+    if store.committed_part(name, parts) is not None:
+        return None
+    lo, hi = id_bounds(batch)
+    if lo is None:
+        return store.write_part(store.spark.createDataFrame([], REQUEST_SCHEMA), name)
+    nearby = [p for p in parts if _overlaps(part_range(p), (lo, hi))]
+    return store.write_part(new_rows(batch, store.read(nearby), (lo, hi)), name, (lo, hi))
+
+
 def append_new_requests(store: RequestStore, batch: DataFrame, name: str | None = None) -> DataFrame:
     """Insert a batch, ignoring indexes already stored; return the added rows.
 
     First write wins: a stored row is never changed.  The added rows are
     read back from the part just written, so the result is what was stored.
     """
-    if name is not None and store.has_part(name):
+    path = store_new_requests(store, batch, name)
+    if path is None:
         return store.spark.createDataFrame([], REQUEST_SCHEMA)
-    path = store.append(new_rows(batch, store.read()), name)
     return store.spark.read.schema(REQUEST_SCHEMA).parquet(path)
 
 
@@ -167,11 +207,11 @@ class SummaryVersions:
 
     def _versions(self) -> list[tuple[int, str]]:
         """Committed versions as (number, folder), oldest first."""
-        out = []
-        for name in files.list_dirs(self.spark, self.root):
-            if name.startswith("v=") and files.committed(self.spark, f"{self.root}/{name}"):
-                out.append((int(name[2:].split("~", 1)[0]), name))
-        return sorted(out)
+        return sorted(
+            (int(name[2:].split("~", 1)[0]), name)
+            for name in files.committed_dirs(self.spark, self.root)
+            if name.startswith("v=")
+        )
 
     def latest_path(self) -> str | None:
         versions = self._versions()

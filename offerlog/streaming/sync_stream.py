@@ -1,7 +1,7 @@
 """The incremental sync as a Structured Streaming query.
 
 Fetched records arrive as files; each micro-batch is appended to the
-request store by ``append_new_requests`` under the part name
+request store by ``store_new_requests`` under the part name
 ``epoch-<id>``.  The stream's checkpoint records which files each epoch
 read; the part name makes the write idempotent.  If the query stops after
 writing an epoch's rows but before committing the epoch, the restarted
@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlog.schema import FETCHED_SCHEMA
-from offerlog.sinks.store import RequestStore, append_new_requests
+from offerlog.sinks.store import RequestStore, store_new_requests
 from offerlog.streaming.sources import read_stream
 
 
@@ -38,7 +38,7 @@ def incremental_sync_stream(spark: SparkSession, store: RequestStore, source: st
     def apply(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            append_new_requests(store, batch, epoch_part(epoch_id))
+            store_new_requests(store, batch, epoch_part(epoch_id))
         finally:
             batch.unpersist()
         if after_append is not None:

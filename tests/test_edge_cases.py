@@ -7,7 +7,7 @@ from offerlog.functions import epoch_to_iso
 from offerlog.operators import chain, nodes, sequence, shaping
 from offerlog.schema import FETCHED_SCHEMA, REQUEST_SCHEMA
 from offerlog.sinks.report import read_report_tsv, write_report_tsv
-from offerlog.sinks.store import RequestStore, append_new_requests
+from offerlog.sinks.store import RequestStore, append_new_requests, part_range, store_new_requests
 from offerlog.sources.calls import decode_call_results
 
 
@@ -50,6 +50,27 @@ def test_repeated_id_is_stored_once_and_never_replaced(spark, scratch):
     assert [r["cpuRequest"] for r in store.read().collect()] == [1]
 
 
+def test_parts_record_their_index_range_and_overlapping_batches_see_them(spark, scratch):
+    store = RequestStore(spark, scratch)
+
+    def batch(ids, cpu):
+        return spark.createDataFrame([(0, i, "0xAA", cpu, 1, 1, 1, 1, 1, 1, 100, 1000) for i in ids], FETCHED_SCHEMA)
+
+    first = store_new_requests(store, batch([10, 12, 15], 1), "b1")
+    assert part_range(first) == (10, 15)
+    second = store_new_requests(store, batch([40, 41], 2), "b2")
+    assert part_range(second) == (40, 41)
+    # 12 and 15 lie inside the first part's range; 20 and 30 fall between the parts.
+    store_new_requests(store, batch([12, 15, 20, 30], 3), "b3")
+    # Entirely outside every recorded range: nothing earlier is read, all rows are new.
+    store_new_requests(store, batch([100, 101], 4), "b4")
+    assert store_new_requests(store, batch([200], 5), "b2") is None
+    got = sorted((r["dpRequestId"], r["cpuRequest"]) for r in store.read().collect())
+    assert got == [(10, 1), (12, 1), (15, 1), (20, 3), (30, 3), (40, 2), (41, 2), (100, 4), (101, 4)]
+    empty = store_new_requests(store, spark.createDataFrame([], FETCHED_SCHEMA), "b6")
+    assert part_range(empty) is None and store.read().count() == 9
+
+
 @pytest.mark.parametrize(
     "seconds, tz, text",
     [
