@@ -118,6 +118,40 @@ def test_malformed_payloads_are_flagged(spark):
     assert out[2]["cpuRequest"] is None
 
 
+@pytest.mark.parametrize(
+    "k, value, well",
+    [
+        (8, 2 ** 63 - 1, True), (8, 2 ** 63, False),
+        (6, 65535, True), (6, 65536, False),
+        (9, 2 ** 32 - 1, True), (9, 2 ** 32, False),
+        (2, 255, True), (2, 256, False),
+        (1, 2 ** 160 - 1, True), (1, 2 ** 160, False),
+    ],
+)
+def test_payload_word_ranges(spark, k, value, well):
+    words = [format(1, "064x")] * 9
+    words[k - 1] = format(value, "064x")
+    calls = spark.createDataFrame(
+        [(1, 10, 1, "ok", "0x" + "".join(words))],
+        "call_id bigint, dpRequestId bigint, attempt int, outcome string, payload string",
+    ).withColumn("called_at", F.current_timestamp())
+    got = decode_call_results(calls).first()
+    assert got["well_formed"] is well
+    if well and k == 8:
+        assert got["status"] == value
+    if not well:
+        assert got["dproc"] is None and got["createdAt"] is None
+
+
+def test_multibyte_character_payload_is_malformed(spark):
+    # made up: a payload of the right length holding one non-ASCII character
+    payload = "0x" + "é" + "0" * 575
+    calls = spark.createDataFrame(
+        [(1, 10, 1, "ok", payload)], "call_id bigint, dpRequestId bigint, attempt int, outcome string, payload string"
+    ).withColumn("called_at", F.current_timestamp())
+    assert decode_call_results(calls).first()["well_formed"] is False
+
+
 @pytest.mark.parametrize("cur, n, pct", [(7, 100, 7), (1000, 2000, 49), (5, 0, 0), (0, 10, 0), (100, 100, 100)])
 def test_progress_rounding(spark, cur, n, pct):
     store = requests(spark, [row(i) for i in range(cur)]) if cur else requests(spark, [])
