@@ -119,6 +119,45 @@ def gap_runs(ids: DataFrame, lo: int | None, hi: int | None, id_col: str = "dpRe
     )
 
 
+# Most buckets a running total splits its key range into; the table of
+# bucket prefixes has at most this many rows and is broadcast.
+MAX_PREFIX_BUCKETS = 1 << 16
+
+
+def running_totals(df: DataFrame, order_col: str, sum_col: str, max_col: str) -> DataFrame:
+    """Add the running sum of ``sum_col`` and running max of ``max_col`` in ``order_col`` order.
+
+    ``order_col`` is an integer key, unique per row; the totals of a row
+    include the row itself and every row with a smaller key.  Instead of
+    one window over the whole table (a single task), keys are cut into at
+    most ``MAX_PREFIX_BUCKETS`` ranges: a window runs inside each range and
+    a small table of totals over all earlier ranges, broadcast, adds the
+    rest.  NULLs are skipped by both totals.
+    """
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return df.withColumn("running_sum", F.lit(None).cast("bigint")).withColumn(
+            "running_max", F.lit(None).cast(df.schema[max_col].dataType)
+        )
+    width = max(1, -(-(hi - lo + 1) // MAX_PREFIX_BUCKETS))
+    bucketed = df.withColumn("_b", floor_div(F.col(order_col) - F.lit(lo), width))
+    inside = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (
+        bucketed.groupBy("_b")
+        .agg(F.sum(sum_col).alias("_s"), F.max(max_col).alias("_m"))
+        .select("_b", F.sum("_s").over(earlier).alias("_ps"), F.max("_m").over(earlier).alias("_pm"))
+    )
+    return (
+        bucketed.withColumn("_rs", F.sum(sum_col).over(inside))
+        .withColumn("_rm", F.max(max_col).over(inside))
+        .join(F.broadcast(prefix), "_b")
+        .withColumn("running_sum", (F.coalesce(F.col("_ps"), F.lit(0)) + F.coalesce(F.col("_rs"), F.lit(0))).cast("bigint"))
+        .withColumn("running_max", F.greatest("_pm", "_rm"))
+        .drop("_b", "_rs", "_rm", "_ps", "_pm")
+    )
+
+
 def expand_runs(runs: DataFrame, out_col: str = "dpRequestId", piece_ids: int = PIECE_IDS) -> DataFrame:
     """One row per id of each run, with the run's other columns.
 

@@ -95,3 +95,23 @@ def test_report_times(log):
     report = {r["dproc"]: r for r in nodes.daily_report(log, AS_OF).collect()}
     assert report[ADDR["C"]]["updated_at"] == "2024-01-15T23:59:59"
     assert report[ADDR["A"]]["createdAt"] == "2024-01-16T10:13:20"
+
+
+@pytest.mark.parametrize("buckets", [1 << 16, 4, 1])
+def test_running_totals_match_a_plain_loop(spark, monkeypatch, buckets):
+    monkeypatch.setattr(sequence, "MAX_PREFIX_BUCKETS", buckets)
+    rows = [(-7, 3, 10), (-2, None, None), (0, 5, 4), (3, 0, 2), (4, 2, None), (40, 1, 50), (41, 7, 1), (1000, 0, 3)]
+    df = spark.createDataFrame(rows, "k bigint, n bigint, m bigint")
+    got = {r["k"]: (r["running_sum"], r["running_max"]) for r in sequence.running_totals(df, "k", "n", "m").collect()}
+    expected, total, top = {}, 0, None
+    for k, n, m in sorted(rows):
+        total += n or 0
+        if m is not None:
+            top = m if top is None else max(top, m)
+        expected[k] = (total, top)
+    assert got == expected
+
+
+def test_running_totals_of_nothing(spark):
+    df = spark.createDataFrame([], "k bigint, n bigint, m bigint")
+    assert sequence.running_totals(df, "k", "n", "m").count() == 0
