@@ -196,6 +196,11 @@ def call_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return quality.call_outcomes(read_table(spark, root, "rpc_calls"))
 
 
+def fetch_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Indexes this run's calls did not fetch, with the last attempt's outcome and error."""
+    return quality.fetch_failure_report(read_table(spark, root, "rpc_calls"))
+
+
 def store_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.store_integrity_check(_requests(spark, root))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlog.schema import OFFER_COLS
+from offerlog.sources.calls import payload_problem
 
 ADDRESS_PATTERN = "^0x[0-9a-fA-F]{40}$"
 
@@ -113,3 +114,35 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
     )
     outcome = F.when(F.col("_ok") == 1, "ok").when(F.col("_error") == 1, "error").otherwise("failed")
     return per_index.select("dpRequestId", "attempts", "aborted", outcome.alias("outcome"), "first_call", "last_call")
+
+def fetch_failure_report(calls: DataFrame) -> DataFrame:
+    """Log indexes that no call of this run fetched, with what the last attempt said.
+
+    An index counts as fetched when one of its calls is ``ok`` with a
+    well-formed payload.  Every other index gets the number of distinct
+    calls, the outcome and error text of its latest call (latest
+    ``called_at``, then highest ``call_id``), where an ``ok`` call can only
+    have a malformed payload and reports 'malformed payload', and its first
+    and last call times, so the next run knows what to retry.  Exact repeats
+    of a call count once; the rollup is one aggregation per index.
+    """
+    fetched = (F.col("outcome") == "ok") & payload_problem(F.col("payload")).isNull()
+    error = F.when(F.col("outcome") == "ok", F.lit("malformed payload")).otherwise(F.col("error_text"))
+    per_call = calls.dropDuplicates(["call_id"]).select(
+        "dpRequestId", "call_id", "called_at", "outcome", fetched.alias("_fetched"), error.alias("_error")
+    )
+    per_index = per_call.groupBy("dpRequestId").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.col("_fetched").cast("int")).alias("_any_fetched"),
+        F.max_by(
+            F.struct(F.col("outcome").alias("last_outcome"), F.col("_error").alias("last_error")),
+            F.struct("called_at", "call_id"),
+        ).alias("_last"),
+        F.min("called_at").alias("first_call"),
+        F.max("called_at").alias("last_call"),
+    )
+    return per_index.filter(F.col("_any_fetched") == 0).select(
+        "dpRequestId", "attempts", "_last.last_outcome", "_last.last_error", "first_call", "last_call"
+    )
+
+

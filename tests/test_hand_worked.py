@@ -5,10 +5,12 @@ addresses.  The clock is 2024-01-16 12:00 UTC, so the reported day is
 2024-01-15 (1705276800 < createdAt < 1705363200).
 """
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from offerlog.operators import chain, nodes, sequence, shaping
+from offerlog.operators import chain, nodes, quality, sequence, shaping
 from offerlog.schema import REQUEST_SCHEMA
 
 AS_OF = 1705406400
@@ -115,3 +117,27 @@ def test_running_totals_match_a_plain_loop(spark, monkeypatch, buckets):
 def test_running_totals_of_nothing(spark):
     df = spark.createDataFrame([], "k bigint, n bigint, m bigint")
     assert sequence.running_totals(df, "k", "n", "m").count() == 0
+
+
+def test_fetch_failure_report(spark):
+    good = "0x" + "".join(format(v, "064x") for v in [0xAB, 1, 1, 1, 1, 1, 1, 1, 1700000000])
+    t = dt.datetime(2025, 3, 14, 2, 0, 0)
+    s = dt.timedelta(seconds=1)
+    # made up: a small call log with retries, an exact repeat and a malformed payload
+    rows = [
+        (1, 100, 1, t, "aborted", None, "connection aborted"),
+        (2, 100, 2, t + s, "ok", good, None),
+        (3, 200, 1, t, "aborted", None, "connection aborted"),
+        (3, 200, 1, t, "aborted", None, "connection aborted"),
+        (4, 200, 2, t + 2 * s, "error", None, "execution reverted"),
+        (5, 300, 1, t + 3 * s, "ok", good[:-4], None),
+    ]
+    calls = spark.createDataFrame(
+        rows, "call_id bigint, dpRequestId bigint, attempt int, called_at timestamp, outcome string, "
+        "payload string, error_text string"
+    )
+    got = {r["dpRequestId"]: r for r in quality.fetch_failure_report(calls).collect()}
+    assert sorted(got) == [200, 300]
+    assert (got[200]["attempts"], got[200]["last_outcome"], got[200]["last_error"]) == (2, "error", "execution reverted")
+    assert got[200]["first_call"] == t and got[200]["last_call"] == t + 2 * s
+    assert (got[300]["attempts"], got[300]["last_outcome"], got[300]["last_error"]) == (1, "ok", "malformed payload")
