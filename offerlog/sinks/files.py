@@ -25,13 +25,18 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def _glob_escape(path: str) -> str:
+    """``path`` with the characters that Hadoop globs treat specially escaped."""
+    return "".join("\\" + c if c in "\\*?[]{}" else c for c in path)
+
+
 def committed_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` holding a ``_SUCCESS`` marker, sorted.
 
     One glob over the markers, rather than a check per folder, so the cost
     is one listing however many folders there are.
     """
-    fs, p = _fs(spark, f"{path.rstrip('/')}/*/_SUCCESS")
+    fs, p = _fs(spark, f"{_glob_escape(path.rstrip('/'))}/*/_SUCCESS")
     found = fs.globStatus(p)
     if found is None:
         return []

@@ -1,11 +1,14 @@
 """Edge cases: empty stores, offsets, repeats, time formatting, progress."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from offerlog.functions import epoch_to_iso
 from offerlog.operators import chain, nodes, sequence, shaping
 from offerlog.schema import FETCHED_SCHEMA, REQUEST_SCHEMA
+from offerlog.sinks import files
 from offerlog.sinks.report import read_report_tsv, write_report_tsv
 from offerlog.sinks.store import RequestStore, append_new_requests, part_range, store_new_requests
 from offerlog.sources.calls import decode_call_results
@@ -175,3 +178,13 @@ def test_report_file_quotes_awkward_fields(spark, scratch):
     assert '"x\t""y"""' in raw and raw.endswith("\r\n")
     back = {r["dproc"] for r in read_report_tsv(spark, path).collect()}
     assert back == {'x\t"y"', ""}
+
+
+def test_committed_folders_under_a_root_with_glob_characters(spark, scratch):
+    root = os.path.join(scratch, "run[1]{a,b}*?")
+    for name, done in [("p1~x", True), ("p2~y", False), ("p3~z", True)]:
+        os.makedirs(os.path.join(root, name))
+        if done:
+            open(os.path.join(root, name, "_SUCCESS"), "w").close()
+    assert files.committed_dirs(spark, root) == ["p1~x", "p3~z"]
+    assert files.committed_dirs(spark, os.path.join(scratch, "absent")) == []
