@@ -202,7 +202,10 @@ def fetch_failure_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_integrity_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.store_integrity_check(_requests(spark, root))
+    """Broken store rules, written to a quarantine table and read back from it."""
+    folder = work_dir(spark, "broken-rules")
+    quality.store_integrity_check(_requests(spark, root)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -340,17 +343,30 @@ def daily_report_export(spark: SparkSession, root: str, as_of: int = AS_OF) -> D
 
 
 def sync_and_report(spark: SparkSession, root: str, as_of: int = SYNC_AS_OF) -> DataFrame:
-    result = report_plans.sync_and_report(
-        _store(spark, root, "full-run"),
+    return daily_run(spark, root, work_dir(spark, "full-run"), as_of).report
+
+
+def daily_run(spark: SparkSession, root: str, folder: str, as_of: int) -> report_plans.SyncReportResult:
+    """Sync the tables under ``root`` into the lasting state in ``folder`` and report.
+
+    ``folder`` keeps the appended requests, summary versions, reports and
+    quarantined calls from one run to the next; running the same input
+    again succeeds and adds no rows.  The result holds the report and the total and
+    active node counts.
+    """
+    folder = folder.rstrip("/")
+    versions = SummaryVersions(spark, f"{folder}/summary")
+    earlier = versions.latest()
+    return report_plans.sync_and_report(
+        RequestStore(spark, f"{folder}/store", base=[table_path(root, "dp_requests")]),
         read_table(spark, root, "fetched_records"),
         read_table(spark, root, "rpc_calls"),
-        read_table(spark, root, "dp_unique_requests"),
-        SummaryVersions(spark, work_dir(spark, "summary")),
-        work_dir(spark, "report"),
-        work_dir(spark, "quarantine"),
+        read_table(spark, root, "dp_unique_requests") if earlier is None else earlier,
+        versions,
+        f"{folder}/report",
+        f"{folder}/quarantine",
         as_of,
     )
-    return result.report
 
 
 def daily_reports_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -394,3 +410,9 @@ def hourly_request_counts_stream(spark: SparkSession, root: str, lateness_days:
         spark, table_path(root, "fetched_records"), work_dir(spark, "hourly-checkpoint"), work_dir(spark, "hourly"),
         lateness_days,
     )
+
+
+def node_sessions_stream(spark: SparkSession, root: str, gap: int = 21600, lateness: int = 1814400) -> DataFrame:
+    return rollups.node_sessions_stream(
+        spark, table_path(root, "dp_requests"), work_dir(spark, "sessions-checkpoint"), work_dir(spark, "sessions"), gap, lateness
+    )

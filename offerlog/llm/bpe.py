@@ -7,8 +7,8 @@ through a broadcast table of bounded size, which leaves a text as a short
 list of word ranks; the rare rest is joined by word, and finds its text
 again by key and position.
 
-Splitting before white space is safe: no token of a byte-level tokenizer
-holds white space after another character.
+Splitting there is safe: no token of a byte-level tokenizer holds white
+space after another character, or anything else after letters.
 """
 
 from __future__ import annotations
@@ -27,14 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlog.session import ensure_checkpoint_dir, ship_package
+from offerlog.session import ship_package, work_dir
 
 #: The broadcast table holds at most so many words of at most LONGEST characters.
 FREQUENT = 400_000
 LONGEST = 48
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 500_000
-WORDS = re.compile(r"\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
+#: Latin letters with the white space before them, if no other letter follows; else everything up to white space.
+WORDS = re.compile(r"\s*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]+(?![^\W\d_])|\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
 GAP = 0xFFFFFFFF
 
 
@@ -74,21 +75,24 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     repeated rows and ids each get their row.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     ship_package(spark)
     model = _model(tokenizer_file)
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     counted = texts.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    table = counted.mapInArrow(lambda batches: _encode_words(batches, model), "word string, n long, ids binary").checkpoint()
+    table = counted.mapInArrow(lambda batches: _encode_words(batches, model), "word string, n long, ids binary")
+    path = work_dir(spark, "words")
+    table.write.parquet(path)
+    table = spark.read.parquet(path)
     top = table.where(F.char_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "ids").toArrow()
     frequent = spark.sparkContext.broadcast(Frequent(top.column("word").to_pylist(), top.column("ids").to_pylist()))
 
-    keyed = texts.select("id", "text", F.xxhash64("id").alias("k1"), F.xxhash64("text", F.lit(1)).alias("k2"))
-    rare = keyed.select("k1", "k2", "text").mapInArrow(lambda batches: _rare_words(batches, frequent.value), "k1 long, k2 long, at int, word string")
-    found = rare.join(table.select("word", "ids"), "word").groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "ids")).alias("found"))
-    ranked = keyed.mapInArrow(lambda batches: _rank(batches, frequent.value), f"id {kind}, k1 long, k2 long, ranks binary, n int")
-    whole = ranked.join(found, ["k1", "k2"], "left").select("id", "ranks", "n", "found")
+    keyed = texts.select("id", "text", F.crc32(F.col("text").cast("binary")).alias("version"))
+    rare = keyed.mapInArrow(lambda batches: _rare_words(batches, frequent.value), f"id {kind}, version long, at int, word string")
+    found = rare.join(table.select("word", "ids"), "word").groupBy(
+        F.col("id").alias("of"), F.col("version").alias("of_version")).agg(F.collect_list(F.struct("at", "ids")).alias("found"))
+    ranked = keyed.mapInArrow(lambda batches: _rank(batches, frequent.value), f"id {kind}, version long, ranks binary, n int")
+    whole = ranked.join(found, ranked.id.eqNullSafe(found.of) & (ranked.version == found.of_version), "left").select("id", "ranks", "n", "found")
     return whole.mapInArrow(lambda batches: _fill(batches, frequent.value), f"id {kind}, ids binary").withColumnRenamed("id", id_column)
 
 
@@ -178,8 +182,8 @@ def _rare_words(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterat
                     rows.append(i)
                     places.append(at)
                     words.append(word)
-        keys = batch.select(["k1", "k2"]).take(pa.array(rows, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(places, pa.int32()), pa.array(words, pa.string())], ["k1", "k2", "at", "word"])
+        keys = batch.select(["id", "version"]).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(places, pa.int32()), pa.array(words, pa.string())], ["id", "version", "at", "word"])
 
 
 def _rank(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
@@ -192,8 +196,8 @@ def _rank(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.
             ranks = np.fromiter(map(rank, words, repeat(GAP)), "<u4", len(words))
             packed.append(codec.compress(np.ascontiguousarray(ranks.view("u1").reshape(-1, 4).T).tobytes(), asbytes=True))
             sizes.append(len(words))
-        yield pa.RecordBatch.from_arrays([*batch.select(["id", "k1", "k2"]).columns, pa.array(packed, pa.binary()), pa.array(sizes, pa.int32())],
-                                         ["id", "k1", "k2", "ranks", "n"])
+        yield pa.RecordBatch.from_arrays([*batch.select(["id", "version"]).columns, pa.array(packed, pa.binary()), pa.array(sizes, pa.int32())],
+                                         ["id", "version", "ranks", "n"])
 
 
 def _fill(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ per-node summaries, never over one node's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlog.functions import DAY, floor_div, in_window, normalise_address, utc_day
@@ -48,6 +48,11 @@ DAILY_SKETCH_LG_K = 14
 TOTAL_SKETCH_LG_K = 16
 
 
+def _counted(address: str | Column) -> Column:
+    """The address with a leading character: sketches leave out empty strings."""
+    return F.concat(F.lit("a"), address)
+
+
 def approx_daily_active_nodes(requests: DataFrame, lg_k: int = DAILY_SKETCH_LG_K) -> DataFrame:
     """HyperLogLog estimate of the distinct active nodes per UTC day.
 
@@ -58,13 +63,13 @@ def approx_daily_active_nodes(requests: DataFrame, lg_k: int = DAILY_SKETCH_LG_K
     return (
         _strictly_inside_day(requests)
         .groupBy("day")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("node", lg_k)).cast("double").alias("active_nodes_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_counted("node"), lg_k)).cast("double").alias("active_nodes_est"))
     )
 
 
 def approx_total_nodes(requests: DataFrame, lg_k: int = TOTAL_SKETCH_LG_K) -> DataFrame:
     """HyperLogLog estimate of the distinct normalised addresses, all time."""
-    sketch = F.hll_sketch_agg(normalise_address("dproc"), lg_k)
+    sketch = F.hll_sketch_agg(_counted(normalise_address("dproc")), lg_k)
     return requests.agg(F.hll_sketch_estimate(sketch).cast("double").alias("total_nodes_est"))
 
 

@@ -17,20 +17,17 @@ def store_integrity_check(requests: DataFrame) -> DataFrame:
     Rules: ``id_mismatch`` (id is not index + 1), ``duplicate_index``,
     ``empty_address``, ``bad_address`` (not ``0x`` and 40 hex digits),
     ``zero_time``, ``over_range`` (beyond the narrow storage columns) and
-    ``ingest_before_event``.  Only the duplicate rule needs a shuffle, by
-    log index, which is never hot.
+    ``ingest_before_event``.  Row rules are checked in the scan; only the
+    duplicate rule needs a shuffle, of indexes alone.
     """
     address = F.trim(F.col("dproc"))
     over = [F.col(c) > 255 for c in [*OFFER_COLS, "status"]] + [F.col("createdAt") > 2147483647]
     any_over = over[0]
     for cond in over[1:]:
         any_over = any_over | cond
-    copies = F.count(F.lit(1)).over(Window.partitionBy("dpRequestId"))
     rules = [
         ("id_mismatch", ~(F.col("id").eqNullSafe(F.col("dpRequestId") + 1)),
          F.format_string("id %s, dpRequestId %s", F.col("id"), F.col("dpRequestId"))),
-        ("duplicate_index", F.col("_copies") > 1,
-         F.format_string("dpRequestId %s stored %s times", F.col("dpRequestId"), F.col("_copies"))),
         ("empty_address", address == "", F.lit("address is empty")),
         ("bad_address", (address != "") & ~address.rlike(ADDRESS_PATTERN),
          F.concat(F.lit("address "), F.col("dproc"))),
@@ -45,11 +42,10 @@ def store_integrity_check(requests: DataFrame) -> DataFrame:
                   for name, cond, detail in rules]),
         lambda r: r["hit"],
     )
-    return (
-        requests.withColumn("_copies", copies)
-        .select("id", F.explode(broken).alias("r"))
-        .select("id", F.col("r.rule").alias("rule"), F.col("r.detail").alias("detail"))
-    )
+    by_row = requests.select("id", F.explode(broken).alias("r")).select("id", "r.rule", "r.detail")
+    repeated = requests.groupBy("dpRequestId").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    detail = F.format_string("dpRequestId %s stored %s times", F.col("dpRequestId"), F.col("copies"))
+    return by_row.union(requests.select("id", "dpRequestId").join(repeated, "dpRequestId").select("id", F.lit("duplicate_index"), detail))
 
 
 def duplicate_delivery_report(fetched: DataFrame) -> DataFrame:

@@ -22,9 +22,6 @@ from offerlog.functions import floor_div
 BUCKET_IDS = 1 << 17
 # Longest piece of a run that one task expands into single ids.
 PIECE_IDS = 1 << 16
-# Bucket tables up to this many rows are broadcast; their size is known
-# from the id span before the join is planned.
-MAX_BROADCAST_BUCKETS = 1 << 20
 
 RUN_SCHEMA = T.StructType([T.StructField("first_id", T.LongType()), T.StructField("last_id", T.LongType())])
 ID_SCHEMA = T.StructType([T.StructField("dpRequestId", T.LongType())])
@@ -108,9 +105,6 @@ def gap_runs(ids: DataFrame, lo: int | None, hi: int | None, id_col: str = "dpRe
     next_first = firsts.select(
         "b", F.lead("first_v").over(Window.orderBy("b")).alias("next_bucket_first")
     )
-    buckets = (hi + 1 - base) // bucket_ids + 1
-    if buckets <= MAX_BROADCAST_BUCKETS:
-        next_first = F.broadcast(next_first)
     nxt = F.coalesce(F.col("nxt"), F.col("next_bucket_first"))
     return (
         within.join(next_first, "b")
@@ -213,9 +207,7 @@ def missing_ids_page(requests: DataFrame, cursor: int | None = None, per_page: i
         return _empty(requests.sparkSession, schema)
     cursor = bounds.min_index if cursor is None else cursor
     runs = (
-        gap_runs(requests, bounds.min_index, bounds.max_index)
-        .filter(F.col("last_id") >= F.lit(cursor))
-        .withColumn("first_id", F.greatest(F.col("first_id"), F.lit(cursor)))
+        gap_runs(requests, max(cursor, bounds.min_index), bounds.max_index)
         .orderBy("first_id")
         .limit(per_page)
         .withColumn("last_id", F.least(F.col("last_id"), F.col("first_id") + F.lit(per_page - 1)))
@@ -283,7 +275,7 @@ def ranked_missing_ids(runs: DataFrame, bucket_ids: int = BUCKET_IDS) -> DataFra
         F.sum("length").over(Window.partitionBy("b").orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
-    offsets = with_b.withColumn("inside", inside).join(F.broadcast(before), "b").select(
+    offsets = with_b.withColumn("inside", inside).join(before, "b").select(
         "first_id", "last_id", (F.col("before_bucket") + F.col("inside")).alias("offset")
     )
     ids = expand_runs(offsets, "dpRequestId")

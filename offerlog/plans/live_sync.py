@@ -87,8 +87,7 @@ def live_chain_sync(store: RequestStore, chain: ChainHead, client_factory: Calla
     forward = spark.range(start, max(start, count), numPartitions=parts).withColumnRenamed("id", "dpRequestId")
     # Holes all lie below the largest stored index, where the forward range begins.
     holes = missing_request_ids(stored, lo=floor, bounds=bounds)
-    ids = forward.unionByName(holes).repartition(parts)
-    fetched = stage(fetch_records(ids, client_factory, retries, delay))
+    fetched = stage(fetch_records(forward.unionByName(holes), client_factory, retries, delay, partitions=parts))
     records = records_of(fetched).withColumn("local_created_at", F.lit(stamp).cast("bigint"))
     added = append_new_requests(store, records, name)
     return LiveSyncResult(head, count, start, floor, fetched, added)

@@ -85,3 +85,13 @@ def touch(spark: SparkSession, path: str) -> None:
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     fs, p = _fs(spark, path)
     fs.setTimes(p, millis, -1)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, such as a stream's metadata."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlog.functions import normalise_address
 from offerlog.operators.shaping import first_delivery, to_store_rows
@@ -112,6 +113,10 @@ class RequestStore:
         )
         return staging
 
+    def read_staged(self, staging: str, key: str) -> DataFrame:
+        """The staged rows with their group's ``key``; no rows if nothing was staged."""
+        return self.spark.read.schema(T.StructType([*REQUEST_SCHEMA.fields, T.StructField(key, T.LongType())])).parquet(staging)
+
     def commit_groups(self, staging: str, key: str, groups: list[tuple[object, str]]) -> None:
         """Move staged groups into the store in the given order, one part each.
 
@@ -235,19 +240,13 @@ def upsert_node_summary(new: DataFrame, old: DataFrame | None) -> DataFrame:
 
     Old rows whose address has no new row are kept, address lower-cased;
     copies of one old address collapse to the row with the latest
-    ``updated_at``.
+    ``updated_at``.  New and old rows meet in one aggregation, so ``new`` is
+    computed once.
     """
     if old is None:
         return new.select(*SUMMARY_COLS)
-    w = Window.partitionBy("dproc").orderBy(
-        F.col("updated_at").desc(), F.col("dpRequestId").desc(), F.col("nodes_count").desc(), F.col("id").desc()
-    )
-    kept = (
-        old.withColumn("dproc", normalise_address("dproc"))
-        .withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") == 1)
-        .drop("_r")
-        .join(new.select("dproc"), "dproc", "left_anti")
-    )
-    return new.select(*SUMMARY_COLS).unionByName(kept.select(*SUMMARY_COLS))
-
+    values = F.struct(*SUMMARY_COLS).alias("row")
+    order = ["updated_at", "dpRequestId", "nodes_count", "id"]
+    ranked = lambda rows, rank: rows.select("dproc", values, F.struct(F.lit(rank), *order).alias("rank"))
+    both = ranked(new, 1).union(ranked(old.withColumn("dproc", normalise_address("dproc")), 0))
+    return both.groupBy("dproc").agg(F.max_by("row", "rank").alias("row")).select("row.*")

@@ -90,12 +90,15 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 
 
 def fetch_records(ids: DataFrame, client_factory: Callable[[], Client], retries: int = RETRIES,
-                  delay: float = DELAY, id_col: str = "dpRequestId", first_attempt: int = 1) -> DataFrame:
+                  delay: float = DELAY, id_col: str = "dpRequestId", first_attempt: int = 1,
+                  partitions: int | None = None) -> DataFrame:
     """One row per index of ``ids``: outcome, attempts and the record fields.
 
     ``outcome`` is ``ok``, ``failed`` (the connection dropped on every one
     of ``retries + 1`` attempts) or ``error`` (the record could not be
-    read).  Record fields are NULL unless the outcome is ``ok``.
+    read).  Record fields are NULL unless the outcome is ``ok``.  The ids are
+    dealt evenly over ``partitions`` tasks (default: the session's cores),
+    each with its own client; that also caps the open connections.
     """
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,10 +108,14 @@ def fetch_records(ids: DataFrame, client_factory: Callable[[], Client], retries:
             if rows:
                 yield _frame(rows)
 
-    return ids.select(F.col(id_col).cast("bigint").alias(id_col)).mapInPandas(fetch_partition, FETCH_SCHEMA)
+    return _spread(ids.select(F.col(id_col).cast("bigint").alias(id_col)), partitions).mapInPandas(fetch_partition, FETCH_SCHEMA)
 
 
-def fetch_once(ids: DataFrame, client_factory: Callable[[], Client]) -> DataFrame:
+def _spread(ids: DataFrame, partitions: int | None) -> DataFrame:
+    return ids.repartition(partitions or ids.sparkSession.sparkContext.defaultParallelism)
+
+
+def fetch_once(ids: DataFrame, client_factory: Callable[[], Client], partitions: int | None = None) -> DataFrame:
     """Call the client once per index, with no retry; outcome ``aborted`` on a dropped call."""
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +131,7 @@ def fetch_once(ids: DataFrame, client_factory: Callable[[], Client]) -> DataFram
             if rows:
                 yield _frame(rows)
 
-    return ids.select("dpRequestId", "attempt").mapInPandas(fetch_partition, FETCH_SCHEMA)
+    return _spread(ids.select("dpRequestId", "attempt"), partitions).mapInPandas(fetch_partition, FETCH_SCHEMA)
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -146,7 +153,7 @@ def failures_of(fetched: DataFrame) -> DataFrame:
 
 
 def retry_rounds(ids: DataFrame, client_factory: Callable[[], Client], max_attempts: int = RETRIES + 1,
-                 delay: float = DELAY) -> tuple[DataFrame, DataFrame]:
+                 delay: float = DELAY, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Fetch in rounds, calling again only the indexes whose last call dropped.
 
     Round 1 calls every index once.  Each round's results are staged before
@@ -160,7 +167,7 @@ def retry_rounds(ids: DataFrame, client_factory: Callable[[], Client], max_attem
     results = []
     round_no = 1
     while True:
-        got = stage(fetch_once(pending, client_factory))
+        got = stage(fetch_once(pending, client_factory, partitions))
         counts = got.agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("outcome") == "ok").alias("ok"),

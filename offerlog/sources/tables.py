@@ -36,10 +36,16 @@ def _comparable(t: T.DataType) -> str:
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Raise ``SchemaMismatch`` when a file's column types differ from ``declared``.
 
-    Only Parquet footers are read.  Spark would otherwise widen or cast some
+    Only Parquet footers are read, those of every file, on the executors.  Spark would otherwise widen or cast some
     mismatched types silently.
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as exc:
+        if "MERGE" not in str(exc).upper():
+            raise
+        raise SchemaMismatch(f"{path}: files disagree on a column's type: {str(exc).splitlines()[0]}") from exc
+    found = {f.name: f.dataType for f in merged.fields}
     problems = []
     for field in declared.fields:
         if field.name not in found:

@@ -2,7 +2,8 @@
 
 Fetched records arrive as files; each micro-batch is appended to the
 request store by ``store_new_requests`` under the part name
-``epoch-<id>``.  The stream's checkpoint records which files each epoch
+``epoch-<stream>-<id>``, where the stream's own id comes from its
+checkpoint and survives restarts; another stream may write to the same store.  The stream's checkpoint records which files each epoch
 read; the part name makes the write idempotent.  If the query stops after
 writing an epoch's rows but before committing the epoch, the restarted
 query replays that epoch, finds its part already committed, and adds
@@ -11,21 +12,24 @@ nothing, so no index is stored twice or lost.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlog.schema import FETCHED_SCHEMA
+from offerlog.sinks import files
 from offerlog.sinks.store import RequestStore, store_new_requests
 from offerlog.streaming.sources import read_stream
 
 
-def epoch_part(epoch_id: int) -> str:
-    return f"epoch-{epoch_id:012d}"
+def epoch_part(spark: SparkSession, checkpoint: str, epoch_id: int) -> str:
+    stream = json.loads(files.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+    return f"epoch-{stream}-{epoch_id:012d}"
 
 
 def incremental_sync_stream(spark: SparkSession, store: RequestStore, source: str, checkpoint: str,
-                            max_files_per_trigger: int = 1,
+                            max_files_per_trigger: int | None = None,
                             after_append: Callable[[int], None] | None = None) -> DataFrame:
     """Process every available fetched-record file into the store, then stop.
 
@@ -38,7 +42,7 @@ def incremental_sync_stream(spark: SparkSession, store: RequestStore, source: st
     def apply(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            store_new_requests(store, batch, epoch_part(epoch_id))
+            store_new_requests(store, batch, epoch_part(spark, checkpoint, epoch_id))
         finally:
             batch.unpersist()
         if after_append is not None:
@@ -69,7 +73,7 @@ def stop_after(epochs: int) -> Callable[[int], None]:
 
 
 def sync_with_restart(spark: SparkSession, store: RequestStore, source: str, checkpoint: str, stop_epochs: int,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the streaming sync, stop it after ``stop_epochs`` epochs, restart it to the end.
 
     The stop happens after the epoch's rows are stored but before the epoch
