@@ -122,11 +122,12 @@ def score(texts: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def threshold(scored: DataFrame) -> float | None:
-    """The score that best separates good from other rows (good, n, score); None without both."""
+    """The score that best separates good from other rows (good, n, score), halfway between them; None without both."""
     bins = scored.groupBy(F.least(F.greatest(F.floor(F.col("score") * BINS_PER_UNIT), F.lit(-20 * BINS_PER_UNIT)), F.lit(20 * BINS_PER_UNIT)).alias("bin")).agg(
         F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).alias("a"), F.sum(F.when(~F.col("good"), F.col("n")).otherwise(0)).alias("r"))
     below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = lambda c: F.coalesce(F.sum(c).over(below), F.lit(0)) / F.nullif(F.sum(c).over(whole), F.lit(0))
-    best = bins.withColumn("gain", share("r") - share("a")).where("gain is not null").orderBy(F.desc("gain"), "bin").first()
-    return None if best is None else best["bin"] / BINS_PER_UNIT
+    gap = F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))
+    best = bins.select("bin", gap.alias("gap"), (share("r") - share("a")).alias("gain")).where("gain is not null").orderBy(F.desc("gain"), "bin").first()
+    return None if best is None else (best["gap"] + best["bin"]) / 2 / BINS_PER_UNIT
