@@ -4,8 +4,8 @@ Encoding the same word twice is wasted work.  Texts are split into words
 (each with the white space before it), every distinct word is encoded once,
 and the ids are joined back by position.  The most frequent words are joined
 through a broadcast table of bounded size, which leaves a text as a short
-list of word ranks; the rare rest is joined by word, and finds its text
-again by key and position.
+list of word ranks; the rare rest is brought together by word, encoded
+once each, and finds its text again by key and position.
 
 Splitting there is safe: no token of a byte-level tokenizer holds white
 space after another character, or anything else after letters.
@@ -17,7 +17,7 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import repeat
 from pathlib import Path
@@ -27,13 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlog.session import ship_package, work_dir
+from offerlog.session import ship_package
 
 #: The broadcast table holds at most so many words of at most LONGEST characters.
 FREQUENT = 400_000
 LONGEST = 48
-#: Distinct words that a task counts before it passes them on.
+#: A task counts so many distinct words before it passes them on, and passes on those
+#: that it has met so often.  The others are encoded with the rare words.
 HELD_WORDS = 500_000
+MET = 3
 #: Latin letters with the white space before them, if no other letter follows; else everything up to white space.
 WORDS = re.compile(r"\s*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]+(?![^\W\d_])|\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
 GAP = 0xFFFFFFFF
@@ -80,16 +82,15 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     counted = texts.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    table = counted.mapInArrow(lambda batches: _encode_words(batches, model), "word string, n long, ids binary")
-    path = work_dir(spark, "words")
-    table.write.parquet(path)
-    table = spark.read.parquet(path)
-    top = table.where(F.char_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "ids").toArrow()
+    most = counted.where(F.char_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word")
+    top = most.mapInArrow(lambda batches: _encode_words(batches, model), "word string, ids binary").toArrow()
     frequent = spark.sparkContext.broadcast(Frequent(top.column("word").to_pylist(), top.column("ids").to_pylist()))
 
     keyed = texts.select("id", "text", F.crc32(F.col("text").cast("binary")).alias("version"))
     rare = keyed.mapInArrow(lambda batches: _rare_words(batches, frequent.value), f"id {kind}, version long, at int, word string")
-    found = rare.join(table.select("word", "ids"), "word").groupBy(
+    coded = rare.repartition("word").sortWithinPartitions("word").mapInArrow(
+        lambda batches: _encode_rare(batches, model), f"id {kind}, version long, at int, ids binary")
+    found = coded.groupBy(
         F.col("id").alias("of"), F.col("version").alias("of_version")).agg(F.collect_list(F.struct("at", "ids")).alias("found"))
     ranked = keyed.mapInArrow(lambda batches: _rank(batches, frequent.value), f"id {kind}, version long, ranks binary, n int")
     whole = ranked.join(found, ranked.id.eqNullSafe(found.of) & (ranked.version == found.of_version), "left").select("id", "ranks", "n", "found")
@@ -156,20 +157,36 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted(counts: Counter[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+    met = {word: n for word, n in counts.items() if n >= MET}
+    return pa.RecordBatch.from_arrays([pa.array(list(met), pa.string()), pa.array(list(met.values()), pa.int64())], ["word", "n"])
 
 
-def _encode_words(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+def _encoder(model: str) -> Callable[[list[str]], list[bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return lambda words: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
+def _encode_words(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    encoded = _encoder(model)
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(encoded(batch.column("word").to_pylist()), pa.binary())], ["word", "ids"])
+
+
+def _encode_rare(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    """Ids for words that arrive in order; each distinct word is encoded once."""
+    encoded, last = _encoder(model), ("", b"")
     for batch in batches:
-        found = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-        ids = pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), ids], ["word", "n", "ids"])
+        words = batch.column("word").to_pylist()
+        new = [w for w in dict.fromkeys(words) if w != last[0]]
+        ids = dict([last]) | dict(zip(new, encoded(new)))
+        last = next(reversed(ids.items()))
+        yield pa.RecordBatch.from_arrays([*batch.select(["id", "version", "at"]).columns, pa.array([ids[w] for w in words], pa.binary())],
+                                         ["id", "version", "at", "ids"])
 
 
 def _rare_words(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
