@@ -153,7 +153,7 @@ def _skip_protocol(stream: io.BufferedIOBase, left: int) -> tuple[int, int]:
 
 
 def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html",
-               date: str = "1970-01-01T00:00:00Z", revisit_from_bytes: int = 0, compression: str = "none") -> None:
+               date: str = "1970-01-01T00:00:00Z", revisit_from_bytes: int = 0, compression: str = "gzip") -> None:
     """Write one WARC record per row of ``pages`` into the new folder ``path``.
 
     Among rows with equal payloads of at least ``revisit_from_bytes`` bytes,
