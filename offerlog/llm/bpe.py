@@ -9,36 +9,114 @@ once each, and finds its text again by key and position.
 
 Splitting there is safe: no token of a byte-level tokenizer holds white
 space after another character, or anything else after letters.
+
+Texts are split and looked up as bytes, many words at a time.  Frequent words
+are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlog.llm.text import run_hashes
 from offerlog.session import ship_package
 
-#: The broadcast table holds at most so many words of at most LONGEST characters.
+#: The broadcast table holds at most so many words of at most LONGEST bytes.
 FREQUENT = 400_000
 LONGEST = 48
 #: A task counts so many distinct words before it passes them on, and passes on those
 #: that it has met so often.  The others are encoded with the rare words.
 HELD_WORDS = 500_000
 MET = 3
-#: Latin letters with the white space before them, if no other letter follows; else everything up to white space.
-WORDS = re.compile(r"\s*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]+(?![^\W\d_])|\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
+#: Texts are split together up to about so many bytes, and hashed so many words at a time.
+CHUNK_BYTES = 1 << 22
+HASHED_WORDS = 1 << 17
 GAP = 0xFFFFFFFF
+_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+_LETTER = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
+#: White space beyond ASCII, as its UTF-8 bytes read as one number.
+_WIDE_SPACE = [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+
+
+class Words:
+    """The words of several texts: where each starts and ends in ``data``, its text's number and its place there.
+
+    A word starts before ASCII white space that follows anything else, and
+    after Latin letters that were a word's only characters but for white space.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        self.data = data = np.frombuffer(b"\0".join([b"", *texts, b""]), np.uint8)
+        borders = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        space, letter = _SPACE[data], _LETTER[data]
+        accented = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # U+00C0 to U+00FF but for the signs of arithmetic
+        letter[:-1] |= accented
+        letter[1:] |= accented
+        cut = np.zeros(len(data), bool)
+
+        gaps = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+        before = data[gaps - 1]
+        wide = np.flatnonzero(before >= 128)
+        last = data[gaps[wide, None] - [3, 2, 1]].astype(np.int64) @ [1 << 16, 1 << 8, 1]
+        safe = before >= 32
+        safe[wide] = ~(np.isin(last, _WIDE_SPACE) | np.isin(last & 0xFFFF, _WIDE_SPACE))
+        cut[gaps[safe]] = True
+
+        first, after = (np.flatnonzero(x) + 1 for x in (letter[1:] & ~letter[:-1], letter[:-1] & ~letter[1:]))
+        cut[after[(space[first - 1] | (data[first - 1] == 0)) & (data[after] < 128)]] = True
+
+        cut[borders] = True
+        cut[borders[:-1] + 1] = True
+        edges = np.flatnonzero(cut)
+        border = np.zeros(len(data), bool)
+        border[borders] = True
+        real = ~border[edges]
+        self._edges, self._real = edges, real
+        self.starts, self.ends = edges[real], np.r_[edges[1:], len(data)][real]
+        first_word = np.searchsorted(self.starts, borders)
+        self.sizes = np.diff(first_word)
+        self.text = np.repeat(np.arange(len(texts)), self.sizes)
+        self.place = np.arange(len(self.starts)) - np.repeat(first_word[:-1], self.sizes)
+
+    def hashes(self) -> np.ndarray:
+        return _hashes(self.data, self._edges)[self._real]
+
+    def take(self, numbers: np.ndarray) -> list[bytes]:
+        data = self.data.tobytes()
+        return [data[a:b] for a, b in zip(self.starts[numbers].tolist(), self.ends[numbers].tolist())]
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    found = [np.empty(0, np.uint64)]
+    for at in range(0, len(starts), HASHED_WORDS):
+        some = starts[at : at + HASHED_WORDS]
+        end = starts[at + HASHED_WORDS] if at + HASHED_WORDS < len(starts) else len(data)
+        found.append(run_hashes(data[some[0] : end], some - some[0]))
+    return np.concatenate(found)
+
+
+def _split(batch: pa.RecordBatch) -> Iterator[tuple[int, Words]]:
+    """The words of a batch's texts, some texts at a time, and the number of the first of these texts."""
+    texts, size, start = [], 0, 0
+    for i, text in enumerate(batch.column("text")):
+        texts.append(text.as_buffer().to_pybytes())
+        size += len(texts[-1])
+        if size >= CHUNK_BYTES:
+            yield start, Words(texts)
+            texts, size, start = [], 0, i + 1
+    if texts:
+        yield start, Words(texts)
 
 
 class Table:
@@ -60,11 +138,17 @@ class Frequent:
     """The most frequent words, by rank, and their ids."""
 
     def __init__(self, words: list[str], ids: list[bytes]):
-        self.words, self.table = words, Table([*ids, b""], "<u4")
+        coded = [w.encode() for w in words]
+        starts = np.cumsum([0, *map(len, coded)], dtype=np.int64)[:-1]
+        self.hashes, self.table = _hashes(np.frombuffer(b"".join(coded), np.uint8), starts), Table([*ids, b""], "<u4")
 
     @cached_property
-    def ranks(self) -> dict[str, int]:
-        return {w: i for i, w in enumerate(self.words)}
+    def _index(self) -> pd.Index:
+        return pd.Index(self.hashes)
+
+    def ranks(self, words: Words) -> np.ndarray:
+        """Each word's rank, or -1 if it is rare."""
+        return self._index.get_indexer(words.hashes())
 
 
 def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,9 +164,9 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     ship_package(spark)
     model = _model(tokenizer_file)
     kind = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.make_valid_utf8(F.col(text_column).cast("string")), F.lit("")).alias("text"))
     counted = texts.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    most = counted.where(F.char_length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word")
+    most = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word")
     top = most.mapInArrow(lambda batches: _encode_words(batches, model), "word string, ids binary").toArrow()
     frequent = spark.sparkContext.broadcast(Frequent(top.column("word").to_pylist(), top.column("ids").to_pylist()))
 
@@ -123,6 +207,9 @@ def _model(tokenizer_file: str) -> str:
     split = parts["pre_tokenizer"] or {}
     if parts["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
         raise ValueError(f"{tokenizer_file} is no byte-level tokenizer that splits before white space")
+    for token in parts["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or len(Words([token["content"].encode()]).starts) != 1:
+            raise ValueError(f"{tokenizer_file} has a token that depends on more than one word: {token['content']}")
     return model
 
 
@@ -146,19 +233,23 @@ def _pieces(parts: dict) -> list[bytes]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
+    counts: Counter[bytes] = Counter()
     for batch in batches:
-        for text in batch.column("text"):
-            counts.update(WORDS.findall(text.as_py()))
+        for _, words in _split(batch):
+            codes, distinct = pd.factorize(words.hashes())
+            n, some = np.bincount(codes, minlength=len(distinct)), np.empty(len(distinct), np.int64)
+            some[codes] = np.arange(len(codes))  # one place of each distinct word
+            short = words.ends[some] - words.starts[some] <= LONGEST
+            counts.update(dict(zip(words.take(some[short]), n[short].tolist())))
             if len(counts) > HELD_WORDS:
                 yield _counted(counts)
                 counts = Counter()
     yield _counted(counts)
 
 
-def _counted(counts: Counter[str]) -> pa.RecordBatch:
+def _counted(counts: Counter[bytes]) -> pa.RecordBatch:
     met = {word: n for word, n in counts.items() if n >= MET}
-    return pa.RecordBatch.from_arrays([pa.array(list(met), pa.string()), pa.array(list(met.values()), pa.int64())], ["word", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(list(met), pa.binary()).cast(pa.string()), pa.array(list(met.values()), pa.int64())], ["word", "n"])
 
 
 def _encoder(model: str) -> Callable[[list[str]], list[bytes]]:
@@ -190,29 +281,24 @@ def _encode_rare(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.R
 
 
 def _rare_words(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
-    known = frequent.ranks
     for batch in batches:
-        rows, places, words = [], [], []
-        for i, text in enumerate(batch.column("text")):
-            for at, word in enumerate(WORDS.findall(text.as_py())):
-                if word not in known:
-                    rows.append(i)
-                    places.append(at)
-                    words.append(word)
-        keys = batch.select(["id", "version"]).take(pa.array(rows, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(places, pa.int32()), pa.array(words, pa.string())], ["id", "version", "at", "word"])
+        for start, words in _split(batch):
+            rare = np.flatnonzero(frequent.ranks(words) < 0)
+            keys = batch.select(["id", "version"]).take(pa.array(start + words.text[rare]))
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(words.place[rare].astype(np.int32)), pa.array(words.take(rare), pa.binary()).cast(pa.string())],
+                                             ["id", "version", "at", "word"])
 
 
 def _rank(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
     """Each text as the ranks of its words, GAP for rare ones; compressed by byte plane."""
-    rank, codec = frequent.ranks.get, pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 1)
     for batch in batches:
         packed, sizes = [], []
-        for text in batch.column("text"):
-            words = WORDS.findall(text.as_py())
-            ranks = np.fromiter(map(rank, words, repeat(GAP)), "<u4", len(words))
-            packed.append(codec.compress(np.ascontiguousarray(ranks.view("u1").reshape(-1, 4).T).tobytes(), asbytes=True))
-            sizes.append(len(words))
+        for _, words in _split(batch):
+            ranks = frequent.ranks(words).astype("<u4")  # -1 becomes GAP
+            for own in np.split(ranks, np.cumsum(words.sizes)[:-1]):
+                packed.append(codec.compress(np.ascontiguousarray(own.view("u1").reshape(-1, 4).T).tobytes(), asbytes=True))
+            sizes += words.sizes.tolist()
         yield pa.RecordBatch.from_arrays([*batch.select(["id", "version"]).columns, pa.array(packed, pa.binary()), pa.array(sizes, pa.int32())],
                                          ["id", "version", "ranks", "n"])
 

@@ -18,6 +18,8 @@ _MIX2 = np.uint64(0xC4CEB9FE1A85EC53)
 _SHIFT = np.uint64(32)
 _LETTERS = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+#: A number for every byte, white space included.
+BYTES = _LETTERS.copy()
 _LETTERS[_SPACES] = 0
 _LOWERED = _LETTERS.copy()
 _LOWERED[65:91] = _LETTERS[97:123]
@@ -55,10 +57,15 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash per word; with ``lower``, A-Z count as a-z."""
+    return run_hashes(data, starts, _LOWERED if lower else _LETTERS)
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, numbers: np.ndarray = BYTES) -> np.ndarray:
+    """A 64-bit hash per run of bytes, each up to the next start; ``numbers`` holds one for every byte."""
     if not len(starts):
         return np.empty(0, np.uint64)
     powers, inverse = _powers(len(data))
-    sums = np.add.reduceat((_LOWERED if lower else _LETTERS)[data] * powers, starts)
+    sums = np.add.reduceat(numbers[data] * powers, starts)
     return mix(sums * inverse[starts])
 
 

@@ -100,6 +100,23 @@ def test_rare_words_find_their_place(spark, monkeypatch):
     test_encoding_round_trip(spark)
 
 
+def test_words_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = lambda text: plain.encode(text, add_special_tokens=False).ids
+    parts = [" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x00", "\u0085", "\u00a0", "\u2003", "\u2028", "\u3000", "\u200b", "é", "É", "×", "œ", "а", "e\u0301",
+             "foo", "Bar", "'s", "'ll", "'", "12", ",", "!", "\u201d", "中文", "。", "😀", "<|endoftext|>", "<|", "|>", "endoftext"]
+    pick = random.Random(1)
+    for _ in range(1500):
+        texts = ["".join(pick.choices(parts, k=pick.randint(0, 9))) for _ in range(3)]
+        split = bpe.Words([t.encode() for t in texts])
+        found = [w.decode() for w in split.take(np.arange(len(split.starts)))]
+        for i, text in enumerate(texts):
+            own = [w for w, of in zip(found, split.text) if of == i]
+            assert "".join(own) == text and sum(map(ids, own), []) == ids(text)
+
+
 def vectors(spark, n=300, size=20):
     rng = np.random.default_rng(3)
     rows = [(i, v.tolist(), "x", 1.5) for i, v in enumerate(rng.standard_normal((n, size)))]
