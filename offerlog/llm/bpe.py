@@ -40,7 +40,7 @@ LONGEST = 48
 HELD_WORDS = 500_000
 MET = 3
 #: Texts are split together up to about so many bytes, and hashed so many words at a time.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 HASHED_WORDS = 1 << 17
 GAP = 0xFFFFFFFF
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -170,14 +170,14 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     top = most.mapInArrow(lambda batches: _encode_words(batches, model), "word string, ids binary").toArrow()
     frequent = spark.sparkContext.broadcast(Frequent(top.column("word").to_pylist(), top.column("ids").to_pylist()))
 
-    keyed = texts.select("id", "text", F.crc32(F.col("text").cast("binary")).alias("version"))
-    rare = keyed.mapInArrow(lambda batches: _rare_words(batches, frequent.value), f"id {kind}, version long, at int, word string")
-    coded = rare.repartition("word").sortWithinPartitions("word").mapInArrow(
-        lambda batches: _encode_rare(batches, model), f"id {kind}, version long, at int, ids binary")
-    found = coded.groupBy(
-        F.col("id").alias("of"), F.col("version").alias("of_version")).agg(F.collect_list(F.struct("at", "ids")).alias("found"))
-    ranked = keyed.mapInArrow(lambda batches: _rank(batches, frequent.value), f"id {kind}, version long, ranks binary, n int")
-    whole = ranked.join(found, ranked.id.eqNullSafe(found.of) & (ranked.version == found.of_version), "left").select("id", "ranks", "n", "found")
+    # The key is a struct, so that null ids meet and both sides are dealt once, by the same column.
+    key = f"key struct<id:{kind},version:bigint>"
+    keyed = texts.select(F.struct("id", F.crc32(F.col("text").cast("binary")).alias("version")).alias("key"), "text")
+    rare = keyed.mapInArrow(lambda batches: _rare_words(batches, frequent.value), f"{key}, at int, word string")
+    coded = rare.repartition("word").sortWithinPartitions("word").mapInArrow(lambda batches: _encode_rare(batches, model), f"{key}, placed binary")
+    found = coded.groupBy("key").agg(F.collect_list("placed").alias("found"))
+    ranked = keyed.mapInArrow(lambda batches: _rank(batches, frequent.value), f"{key}, ranks binary, n int")
+    whole = ranked.join(found, "key", "left").select("key.id", "ranks", "n", "found")
     return whole.mapInArrow(lambda batches: _fill(batches, frequent.value), f"id {kind}, ids binary").withColumnRenamed("id", id_column)
 
 
@@ -269,29 +269,29 @@ def _encode_words(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.
 
 
 def _encode_rare(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
-    """Ids for words that arrive in order; each distinct word is encoded once."""
+    """Each word's place and ids in one value; words arrive in order, and each distinct one is encoded once."""
     encoded, last = _encoder(model), ("", b"")
     for batch in batches:
         words = batch.column("word").to_pylist()
         new = [w for w in dict.fromkeys(words) if w != last[0]]
         ids = dict([last]) | dict(zip(new, encoded(new)))
         last = next(reversed(ids.items()))
-        yield pa.RecordBatch.from_arrays([*batch.select(["id", "version", "at"]).columns, pa.array([ids[w] for w in words], pa.binary())],
-                                         ["id", "version", "at", "ids"])
+        placed = [at.to_bytes(4, "little") + ids[w] for at, w in zip(batch.column("at").to_pylist(), words)]
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(placed, pa.binary())], ["key", "placed"])
 
 
 def _rare_words(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, words in _split(batch):
             rare = np.flatnonzero(frequent.ranks(words) < 0)
-            keys = batch.select(["id", "version"]).take(pa.array(start + words.text[rare]))
-            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(words.place[rare].astype(np.int32)), pa.array(words.take(rare), pa.binary()).cast(pa.string())],
-                                             ["id", "version", "at", "word"])
+            keys = batch.column("key").take(pa.array(start + words.text[rare]))
+            yield pa.RecordBatch.from_arrays([keys, pa.array(words.place[rare].astype(np.int32)), pa.array(words.take(rare), pa.binary()).cast(pa.string())],
+                                             ["key", "at", "word"])
 
 
 def _rank(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
     """Each text as the ranks of its words, GAP for rare ones; compressed by byte plane."""
-    codec = pa.Codec("zstd", 1)
+    codec = pa.Codec("zstd", 6)
     for batch in batches:
         packed, sizes = [], []
         for _, words in _split(batch):
@@ -299,8 +299,7 @@ def _rank(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.
             for own in np.split(ranks, np.cumsum(words.sizes)[:-1]):
                 packed.append(codec.compress(np.ascontiguousarray(own.view("u1").reshape(-1, 4).T).tobytes(), asbytes=True))
             sizes += words.sizes.tolist()
-        yield pa.RecordBatch.from_arrays([*batch.select(["id", "version"]).columns, pa.array(packed, pa.binary()), pa.array(sizes, pa.int32())],
-                                         ["id", "version", "ranks", "n"])
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary()), pa.array(sizes, pa.int32())], ["key", "ranks", "n"])
 
 
 def _fill(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
@@ -310,7 +309,7 @@ def _fill(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.
         for packed, n, found in zip(batch.column("ranks"), batch.column("n").to_pylist(), batch.column("found")):
             ranks = np.frombuffer(codec.decompress(packed.as_buffer(), 4 * n, asbytes=True), "u1").reshape(4, n).T if n else np.empty((0, 4), "u1")
             ranks = np.ascontiguousarray(ranks).view("<u4").ravel().astype(np.int64)
-            rare = {f["at"]: f["ids"] for f in found.as_py() or ()}
+            rare = {int.from_bytes(placed[:4], "little"): placed[4:] for placed in found.as_py() or ()}
             gaps = np.flatnonzero(ranks == GAP)
             ranks[gaps] = len(table.sizes) - 1  # the empty run
             ids = table.join(ranks)
