@@ -193,9 +193,9 @@ def decode(encoded: DataFrame, tokenizer_file: str, id_column: str = "doc_id", i
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [shared.value.join(np.frombuffer(ids.as_buffer() or b"", "<u4")).tobytes().decode("utf-8", "replace") if ids.is_valid else ""
-                     for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
+            texts = (shared.value.join(np.frombuffer(ids.as_buffer() or b"", "<u4")).tobytes().decode("utf-8", "replace") if ids.is_valid else ""
+                     for ids in batch.column("ids"))
+            yield from _in_pieces(batch.column("id"), texts, "text", pa.string())
 
     rows = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
     return rows.mapInArrow(pieces, f"id {kind}, text string").withColumnRenamed("id", id_column)
@@ -302,10 +302,23 @@ def _rank(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary()), pa.array(sizes, pa.int32())], ["key", "ranks", "n"])
 
 
+def _in_pieces(ids: pa.Array, values: Iterator[bytes | str], name: str, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """``ids`` with their values, made and given out up to about CHUNK_BYTES at a time."""
+    held, size, start = [], 0, 0
+    for value in values:
+        held.append(value)
+        size += len(value)
+        if size >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_arrays([ids.slice(start, len(held)), pa.array(held, kind)], ["id", name])
+            held, size, start = [], 0, start + len(held)
+    if held:
+        yield pa.RecordBatch.from_arrays([ids.slice(start), pa.array(held, kind)], ["id", name])
+
+
 def _fill(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
     codec, table = pa.Codec("zstd"), frequent.table
-    for batch in batches:
-        out = []
+
+    def filled(batch: pa.RecordBatch) -> Iterator[bytes]:
         for packed, n, found in zip(batch.column("ranks"), batch.column("n").to_pylist(), batch.column("found")):
             ranks = np.frombuffer(codec.decompress(packed.as_buffer(), 4 * n, asbytes=True), "u1").reshape(4, n).T if n else np.empty((0, 4), "u1")
             ranks = np.ascontiguousarray(ranks).view("<u4").ravel().astype(np.int64)
@@ -318,5 +331,7 @@ def _fill(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.
             for gap, end in zip(gaps.tolist(), sizes[gaps].tolist()):
                 pieces += (ids[last:end].tobytes(), rare[gap])
                 last = end
-            out.append(b"".join(pieces) + ids[last:].tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.binary())], ["id", "ids"])
+            yield b"".join(pieces) + ids[last:].tobytes()
+
+    for batch in batches:
+        yield from _in_pieces(batch.column("id"), filled(batch), "ids", pa.binary())

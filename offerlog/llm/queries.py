@@ -81,10 +81,10 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of the documents' token ids and of the text decoded from them."""
-    ids = bpe.encode(_table(spark, sf_dir, "documents"), tokenizer_file()).withColumn("key", F.struct("doc_id", "ids"))
-    texts = bpe.decode(ids, tokenizer_file(), id_column="key")
-    return texts.select("key.doc_id", F.expr("octet_length(key.ids) div 4").alias("n_tokens"), F.sha2("key.ids", 256).alias("ids_sha256"),
-                        F.sha2("text", 256).alias("decoded_sha256"))
+    ids = bpe.encode(_table(spark, sf_dir, "documents"), tokenizer_file())
+    digests = F.struct("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
+    texts = bpe.decode(ids.select(digests.alias("key"), "ids"), tokenizer_file(), id_column="key")
+    return texts.select("key.*", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
