@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlog.functions import epoch_to_iso as _epoch_to_iso
-from offerlog.operators import activity, chain, nodes, quality, sequence, shaping
+from offerlog.operators import activity, chain, nodes, quality, sequence, shaping, trends
 from offerlog.plans import report as report_plans
 from offerlog.plans import sync
 from offerlog.session import ensure_checkpoint_dir, work_dir
@@ -264,6 +264,22 @@ def offer_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return activity.offer_value_quantiles(_requests(spark, root))
 
 
+def daily_node_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return trends.daily_node_turnover(_requests(spark, root))
+
+
+def node_availability(spark: SparkSession, root: str, as_of: int = AS_OF, days: int = 30) -> DataFrame:
+    return trends.node_availability(_requests(spark, root), as_of, days)
+
+
+def node_price_bands_daily(spark: SparkSession, root: str) -> DataFrame:
+    return trends.node_price_bands_daily(_requests(spark, root))
+
+
+def report_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return trends.report_completeness(_requests(spark, root), read_table(spark, root, "sync_runs"))
+
+
 # Jobs that write.  Each writes under a fresh folder of the shared work area.
 
 # Report date of a full sync run: 2025-03-15 02:00 UTC, which reports 2025-03-14.
