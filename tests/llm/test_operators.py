@@ -235,3 +235,13 @@ def test_pipeline(spark, data_dir):
 
     out = corpus_pipeline.run(spark, str(data_dir / "odd"))
     assert out.count() > 0 and out.where("n_tokens = 0").count() == 0
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(words(seed, 80)) for seed in (11, 12, 13, 14))
+    texts = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (4, ""), (None, None), (None, a)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, texts), "")
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(
+        map(str, [(1, a), (None, b), (2, c), (3, d), (4, ""), (None, None)]))
