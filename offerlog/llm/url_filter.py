@@ -49,22 +49,23 @@ def filter_urls(urls: DataFrame, allow: list[str], block: list[str], id_column:
     """One row per URL: id, host, path, rule, score, verdict (allow or block).
 
     URLs that a rule decides are the labelled examples: four fifths train
-    the two models, one fifth (by hash) calibrates the threshold.  ``score``
-    is null for URLs that a rule decides and for those without a host and path, which
-    are blocked.  Without examples of both verdicts, all other URLs are allowed.
+    the two models, one fifth (by hash) calibrates the threshold.  Rules look at
+    host and path, the models at the whole URL.  ``score`` is null for URLs that
+    a rule decides and for null and empty ones, which are blocked.  Without
+    examples of both verdicts, all other URLs are allowed.
     """
     ensure_checkpoint_dir(urls.sparkSession)
-    ruled = with_host_and_path(urls.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"))).drop("url")
+    ruled = with_host_and_path(urls.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column).cast("string"), F.lit("")).alias("url")))
     ruled = ruled.withColumn("rule", longest_rule([*allow, *block]))
     ruled = ruled.withColumn("ruled", F.when(F.col("rule").isin(allow), "allow").when(F.col("rule").isNotNull(), "block"))
-    text = F.concat("host", "path")
+    text = F.col("url")
     good = (F.col("ruled") == "allow").alias("good")
-    held_out = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
+    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     labelled = ruled.where("ruled is not null").select(text.alias("text"), good, held_out.alias("held_out"))
 
     model = train(labelled.where("not held_out")).checkpoint()
     limit = threshold(score(labelled.where("held_out").groupBy("text", "good").agg(F.count("*").alias("n")), model, ["text", "good", "n"]))
-    open_texts = ruled.where("ruled is null and host || path <> ''").select(text.alias("text")).distinct()
+    open_texts = ruled.where("ruled is null and url <> ''").select(text.alias("text")).distinct()
     scored = score(open_texts, model, ["text"]).withColumnRenamed("text", "scored")
     out = ruled.join(scored, F.col("ruled").isNull() & (text == F.col("scored")), "left")
     judged = F.when(text == "", "block").when(F.lit(limit is None) | (F.col("score") >= F.lit(limit)), "allow").otherwise("block")

@@ -183,6 +183,15 @@ def test_url_filter(spark):
     assert [r["verdict"] for r in rest[6:8]] == ["allow", "block"]
 
 
+def test_url_filter_reads_whole_urls(spark):
+    good = [f"https://x{i}.org/page?topic=news{i}" for i in range(100)]
+    bad = [f"https://y{i}.com/page?topic=casino{i}" for i in range(100)]
+    rest = ["https://b.net/page?topic=news7", "https://b.net/page?topic=casino7", "b.net/page?topic=news7", "b.net/page#casino7"]
+    frame = spark.createDataFrame(list(enumerate([*good, *bad, *rest])), "page_id long, url string")
+    got = url_filter.filter_urls(frame, ["org/"], ["com/"]).where("page_id >= 200").orderBy("page_id").collect()
+    assert [r["verdict"] for r in got] == ["allow", "block", "allow", "block"]
+
+
 def test_languages(spark):
     pick = random.Random(5)
     parts = {"en": ["the", "ing", "and", "er", "tion"], "fr": ["eau", "que", "ais", "é", "oui"]}
