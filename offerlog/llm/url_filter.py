@@ -2,7 +2,7 @@
 
 Two smoothed variable-order Markov models, one of accepted and one of
 rejected URLs, give each character's probability after the longest context
-that training saw often enough.  A URL's score is the mean difference of its
+that training saw.  A URL's score is the mean difference of its
 log-likelihoods; a threshold calibrated on held-out URLs turns it into a
 verdict.  Everything is DataFrame functions.
 """
@@ -18,7 +18,8 @@ from offerlog.session import ensure_checkpoint_dir
 
 CONTEXT = 3
 SMOOTHING = 4.0
-LEAST_SHARE = 1e-5
+#: Grams that make up this share of all characters are joined through a broadcast, so that no task gets all rows of one.
+FREQUENT_SHARE = 1e-5
 BINS_PER_UNIT = 200
 
 
@@ -58,17 +59,18 @@ def filter_urls(urls: DataFrame, allow: list[str], block: list[str], id_column:
     ruled = with_host_and_path(urls.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column).cast("string"), F.lit("")).alias("url")))
     ruled = ruled.withColumn("rule", longest_rule([*allow, *block]))
     ruled = ruled.withColumn("ruled", F.when(F.col("rule").isin(allow), "allow").when(F.col("rule").isNotNull(), "block"))
-    text = F.col("url")
+    ruled = ruled.withColumn("key", F.unhex(F.md5("url")))
     good = (F.col("ruled") == "allow").alias("good")
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    labelled = ruled.where("ruled is not null").select(text.alias("text"), good, held_out.alias("held_out"))
+    labelled = ruled.where("ruled is not null").select("key", F.col("url").alias("text"), good, held_out.alias("held_out"))
 
     model = train(labelled.where("not held_out")).checkpoint()
-    limit = threshold(score(labelled.where("held_out").groupBy("text", "good").agg(F.count("*").alias("n")), model, ["text", "good", "n"]))
-    open_texts = ruled.where("ruled is null and url <> ''").select(text.alias("text")).distinct()
-    scored = score(open_texts, model, ["text"]).withColumnRenamed("text", "scored")
-    out = ruled.join(scored, F.col("ruled").isNull() & (text == F.col("scored")), "left")
-    judged = F.when(text == "", "block").when(F.lit(limit is None) | (F.col("score") >= F.lit(limit)), "allow").otherwise("block")
+    examples = labelled.where("held_out").groupBy("key", "text", "good").agg(F.count("*").alias("n")).checkpoint()
+    limit = threshold(examples.join(score(examples, model), "key"))
+    open_texts = ruled.where("ruled is null and url <> ''").select("key", F.col("url").alias("text")).distinct().checkpoint()
+    scored = score(open_texts, model).withColumnRenamed("key", "scored")
+    out = ruled.join(scored, F.col("ruled").isNull() & (F.col("key") == F.col("scored")), "left")
+    judged = F.when(F.col("url") == "", "block").when(F.lit(limit is None) | (F.col("score") >= F.lit(limit)), "allow").otherwise("block")
     return out.select(F.col("id").alias(id_column), "host", "path", "rule", "score", F.coalesce("ruled", judged).alias("verdict"))
 
 
@@ -83,9 +85,9 @@ def _grams(texts: DataFrame, keep: list[str]) -> DataFrame:
 def train(labelled: DataFrame) -> DataFrame:
     """gram, ratio: the log-likelihood ratio of a gram's last character after the others.
 
-    Counts cover all rows of ``labelled`` (text, good).  A gram is kept only
-    if it makes up LEAST_SHARE of all characters, so the model has at most
-    (CONTEXT + 1) / LEAST_SHARE rows however long the input is.
+    Counts cover all rows of ``labelled`` (text, good).  Every gram is kept,
+    so the model grows with the input; smoothing draws rare ones towards
+    their shorter contexts.
     """
     whole = _grams(labelled, ["good"]).groupBy("gram").agg(
         F.count_if("good").alias("a"), F.count_if(~F.col("good")).alias("r")).checkpoint()
@@ -103,23 +105,29 @@ def train(labelled: DataFrame) -> DataFrame:
             even = F.lit(1.0 / letters)
             counts = counts.withColumns({"na": F.lit(accepted), "nr": F.lit(rejected), "qa": even, "qr": even})
         smooth = lambda n, of, q: (F.col(n) + SMOOTHING * F.col(q)) / (F.col(of) + SMOOTHING)
-        level = counts.where(F.col("a") + F.col("r") >= LEAST_SHARE * (accepted + rejected))
-        levels.append(level.select("gram", smooth("a", "na", "qa").alias("pa"), smooth("r", "nr", "qr").alias("pr")).checkpoint())
+        levels.append(counts.select("gram", smooth("a", "na", "qa").alias("pa"), smooth("r", "nr", "qr").alias("pr")).checkpoint())
     ratio = (F.log("pa") - F.log("pr")).alias("ratio")
     return reduce(DataFrame.union, [x.select("gram", ratio) for x in levels])
 
 
-def score(texts: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` and score: the mean ratio over the characters of ``text``.
+def score(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """key, score: the mean ratio over the characters of each text, for distinct rows of (key, text).
 
-    The model is broadcast; ``train`` bounds its size.
+    The model is joined to distinct grams by shuffle, and so are the ratios
+    to the characters, except for those of frequent grams.
     """
-    rows = _grams(texts, keep)
+    seen = _grams(texts, []).groupBy("gram").agg(F.count("*").alias("n"))
     for order in range(CONTEXT + 1):
-        known = F.broadcast(model.where(F.char_length("gram") == order + 1).select(F.col("gram").alias(f"g{order}"), F.col("ratio").alias(f"r{order}")))
-        rows = rows.join(known, F.right("gram", F.lit(order + 1)) == F.col(f"g{order}"), "left")
+        known = model.where(F.char_length("gram") == order + 1).select(F.col("gram").alias(f"g{order}"), F.col("ratio").alias(f"r{order}"))
+        seen = seen.join(known, F.right("gram", F.lit(order + 1)) == F.col(f"g{order}"), "left")
     longest = F.coalesce(*[f"r{order}" for order in range(CONTEXT, -1, -1)], F.lit(0.0))
-    return rows.groupBy(*keep).agg(F.avg(longest).alias("score"))
+    ratios = seen.select("gram", "n", longest.alias("ratio")).checkpoint()
+    least = FREQUENT_SHARE * (ratios.agg(F.sum("n")).first()[0] or 0)
+    frequent = F.broadcast(ratios.where(F.col("n") >= least).select("gram", "ratio"))
+    rare = ratios.where(F.col("n") < least).select("gram", "ratio")
+    rows = _grams(texts, ["key"])
+    found = rows.join(frequent, "gram").union(rows.join(frequent.select("gram"), "gram", "left_anti").join(rare, "gram"))
+    return found.groupBy("key").agg(F.avg("ratio").alias("score"))
 
 
 def threshold(scored: DataFrame) -> float | None:

@@ -192,6 +192,21 @@ def test_url_filter_reads_whole_urls(spark):
     assert [r["verdict"] for r in got] == ["allow", "block", "allow", "block"]
 
 
+def test_url_model_keeps_rare_patterns(spark, monkeypatch):
+    usual = spark.range(4000).select(F.lit("a" * 100).alias("text"), (F.col("id") % 2 == 0).alias("good"))
+    model = url_filter.train(usual.union(spark.createDataFrame([("~+~+", True)] * 2, usual.schema))).checkpoint()
+    ratios = {r["gram"]: r["ratio"] for r in model.collect()}
+    assert ratios["~+~+"] > 0
+    texts = spark.createDataFrame([(1, "a~+~+"), (2, "aaaa"), (3, "漢+")], "key long, text string")
+    for share in (0, 1e-5, 2):
+        monkeypatch.setattr(url_filter, "FREQUENT_SHARE", share)
+        got = {r["key"]: r["score"] for r in url_filter.score(texts, model).collect()}
+        for key, text in ((1, "a~+~+"), (2, "aaaa"), (3, "漢+")):
+            full = "^^^" + text
+            best = [next((ratios[full[i - n : i]] for n in (4, 3, 2, 1) if full[i - n : i] in ratios), 0.0) for i in range(4, len(full) + 1)]
+            assert got[key] == pytest.approx(sum(best) / len(best))
+
+
 def test_languages(spark):
     pick = random.Random(5)
     parts = {"en": ["the", "ing", "and", "er", "tion"], "fr": ["eau", "que", "ais", "é", "oui"]}
