@@ -1,7 +1,8 @@
 """Credentials in text, with false alarms removed by a random forest.
 
-Any long run of key-like characters that holds a digit is a candidate.  A
-random forest, trained from labelled findings, tells secrets from serial
+Any long run of key-like characters that holds a digit is a candidate, and
+so is every value assigned to a name such as password or token, whatever its
+length and characters.  A random forest, trained from labelled findings, tells secrets from serial
 numbers, file names and long words by length, character make-up, how usual
 the character transitions are in the corpus, how much of the candidate
 consists of dictionary words, whether it is part of a path, and the words
@@ -22,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlog.llm.text import byte_views, word_bounds, word_hashes
+from offerlog.llm.text import BYTES, byte_views, span_hashes, word_bounds, word_hashes
 from offerlog.session import ensure_checkpoint_dir, ship_package
 
 SHORTEST = 16
@@ -36,6 +37,8 @@ FEATURES = {"size": "double", "digits": "double", "capitals": "double", "changes
             "slashes": "double", "in_path": "double", "named": "double", "assigned": "double", "quoted": "double"}
 _KEY_LIKE = np.isin(np.arange(256), np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-", np.uint8))
 _NAMES = re.compile(r"pass|pwd|secret|token|key|auth|credential", re.I)
+_ASSIGNED = re.compile(rb"""(?i)(?:pass|pwd|secret|token|key|auth|credential)[\w.-]{0,40}["'\]]{0,2}[ \t]{0,4}(?::=|=>|==?|:)[ \t]{0,4}"""
+                       rb"""(?:"([^"\r\n]+)"|'([^'\r\n]+)'|["']?((?:(?!</)\S)+))""")
 _FOUND = "id {kind}, version long, start int, stop int, value string, before string"
 
 
@@ -76,7 +79,7 @@ def scan(candidates: DataFrame, labelled: DataFrame, least_probability: float =
     ``labelled`` holds candidates with a boolean ``is_secret``; rows where it
     is null are ignored.  If the labels don't hold both kinds, nothing tells
     them apart and every candidate is returned.  ``shown`` is the value's
-    first four characters and its length, never the secret itself.
+    first quarter, four characters at most, and its length, never the secret itself.
     """
     sample = labelled.where("is_secret is not null").select(*FEATURES, F.col("is_secret").cast("double").alias("label"), F.xxhash64("value", "version", "start").alias("h"))
     sample = sample.orderBy("h").limit(MOST_LABELLED).drop("h").checkpoint()
@@ -87,14 +90,17 @@ def scan(candidates: DataFrame, labelled: DataFrame, least_probability: float =
         judged = forest.transform(assembler.transform(candidates)).withColumn("p", vector_to_array("probability")[1])
     else:
         judged = candidates.withColumn("p", F.lit(1.0))
-    shown = F.concat(F.left("value", F.lit(4)), F.lit("... "), F.char_length("value"))
+    shown = F.concat(F.left("value", F.least(F.lit(4), F.floor(F.char_length("value") / 4)).cast("int")), F.lit("... "), F.char_length("value"))
     return judged.where(F.col("p") >= least_probability).select(id_column, "version", "start", "stop", shown.alias("shown"), F.col("p").alias("probability"))
 
 
 def redact(docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with every secret in its text replaced by MARK; all rows and columns stay."""
+    """``docs`` with every secret in its text replaced by MARK; all rows and columns stay.
+
+    Secrets that overlap are replaced together.
+    """
     spans = secrets.groupBy(F.col(id_column).alias("redact_id"), F.col("version").alias("redact_version")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("redact_spans"))
+        _merged(F.sort_array(F.collect_set(F.struct("start", "stop")))).alias("redact_spans"))
     text, found = F.col(text_column), F.col("redact_spans")
     start = lambda i: F.coalesce(F.get(found, i)["start"], F.char_length(text))
     stop = lambda i: F.coalesce(F.get(found, i - 1)["stop"], F.lit(0))
@@ -103,6 +109,29 @@ def redact(docs: DataFrame, secrets: DataFrame, id_column: str = "doc_id", text_
     return rows.withColumn(text_column, F.when(found.isNull(), text).otherwise(F.array_join(parts, MARK))).select(*docs.columns)
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted spans (start, stop), overlapping ones made one."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = F.struct(last["start"].alias("start"), F.greatest(last["stop"], span["stop"]).alias("stop"))
+        return F.when(last["stop"] > span["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(spans, F.expr("cast(array() as array<struct<start: int, stop: int>>)"), add)
+
+
+def _spans(data: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end bytes of the candidates in a text, in order; they may overlap."""
+    edges = np.flatnonzero(np.diff(np.r_[False, _KEY_LIKE[data], False]))
+    long = edges[1::2] - edges[::2] >= SHORTEST
+    spans = {(a, b) for a, b in zip(edges[::2][long].tolist(), edges[1::2][long].tolist()) if ((data[a:b] >= 48) & (data[a:b] <= 57)).any()}
+    for m in _ASSIGNED.finditer(data.tobytes()):
+        a, b = m.span(m.lastindex)
+        b -= 0 if m.lastindex < 3 else len(m[3]) - len(m[3].rstrip(b"\"',;.)]}"))
+        if a < b:
+            spans.add((a, b))
+    return sorted(spans)
+
+
 def _corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of byte pairs within words (kind 0) and of hashed lower-case words (kind 1)."""
     pairs, words = np.zeros(1 << 16, np.int64), np.zeros(1 << WORD_BITS, np.int64)
@@ -124,17 +153,13 @@ def _candidates(batches: Iterator[pa.RecordBatch], transitions: np.ndarray, comm
     for batch in batches:
         rows, found = [], []
         for i, data in enumerate(byte_views(batch.column("text"))):
-            edges = np.flatnonzero(np.diff(np.r_[False, _KEY_LIKE[data], False]))
-            long = edges[1::2] - edges[::2] >= SHORTEST
-            for a, b in zip(edges[::2][long].tolist(), edges[1::2][long].tolist()):
+            for a, b in _spans(data):
                 value = data[a:b]
-                if not ((value >= 48) & (value <= 57)).any():
-                    continue
                 start = int(((data[:a] & 0xC0) != 0x80).sum())
                 before = data[max(0, a - 60) : a].tobytes().decode("utf-8", "ignore")
                 after = data[b : b + 1].tobytes().decode("utf-8", "ignore")
                 rows.append(i)
-                found.append({"start": start, "stop": start + b - a, "value": value.tobytes().decode(), "before": before}
+                found.append({"start": start, "stop": start + int(((value & 0xC0) != 0x80).sum()), "value": value.tobytes().decode("utf-8", "replace"), "before": before}
                              | _features(value, before, after, transitions, common))
         kinds = pa.schema([("start", pa.int32()), ("stop", pa.int32()), ("value", pa.string()), ("before", pa.string()), *((n, pa.float64()) for n in FEATURES)])
         keys = batch.select(["id", "version"]).take(pa.array(rows, pa.int64()))
@@ -146,8 +171,8 @@ def _features(value: np.ndarray, before: str, after: str, transitions: np.ndarra
     kind = digit * 1 + upper * 2
     near = before.split()[-3:]
     return {
-        "size": math.log(len(value)), "digits": digit.mean(), "capitals": upper.mean(), "changes": (kind[1:] != kind[:-1]).mean(),
-        "usual": transitions[value[:-1], value[1:]].mean(), "covered": _covered(value, common),
+        "size": math.log(len(value)), "digits": digit.mean(), "capitals": upper.mean(), "changes": (kind[1:] != kind[:-1]).sum() / max(1, len(value) - 1),
+        "usual": transitions[value[:-1], value[1:]].sum() / max(1, len(value) - 1), "covered": _covered(value, common),
         "slashes": float((value == 47).sum()), "in_path": float(bool(near) and before[-1:] not in " \n" and "/" in near[-1]),
         "named": float(bool(_NAMES.search(" ".join(near)))), "assigned": float(before.rstrip(" \"'")[-1:] in ("=", ":")),
         "quoted": float(before[-1:] in ("'", '"') and after in ("'", '"')),
@@ -156,10 +181,17 @@ def _features(value: np.ndarray, before: str, after: str, transitions: np.ndarra
 
 def _covered(value: np.ndarray, common: frozenset[int]) -> float:
     """The share of a candidate that consists of dictionary words of four letters or more."""
-    covered, at, value = 0, 0, value[:256]
-    while at <= len(value) - 4:
-        sizes = [n for n in range(min(16, len(value) - at), 3, -1)
-                 if int(_cells(word_hashes(value[at : at + n], np.zeros(1, np.int64), lower=True))[0]) in common]
-        covered += sizes[0] if sizes else 0
-        at += sizes[0] if sizes else 1
+    value = value[:256]
+    lowered = BYTES[np.where((value >= 65) & (value <= 90), value + 32, value)]
+    starts, sizes = (x.ravel() for x in np.meshgrid(np.arange(len(value)), np.arange(4, 17), indexing="ij"))
+    inside = starts + sizes <= len(value)
+    starts, sizes = starts[inside], sizes[inside]
+    longest: dict[int, int] = {}
+    for start, size, cell in zip(starts.tolist(), sizes.tolist(), _cells(span_hashes(lowered, starts, starts + sizes)).tolist()):
+        if cell in common:
+            longest[start] = size
+    covered, at = 0, 0
+    while at < len(value):
+        covered += longest.get(at, 0)
+        at += longest.get(at, 1)
     return covered / len(value)

@@ -237,6 +237,17 @@ def test_secrets(spark):
         assert r["text"] == (before and re.sub(r"[0-9a-f]*[a-f][0-9a-f]{15,}[0-9a-f]*(?=\"|$)", secret_scan.MARK, before))
 
 
+def test_assigned_values_are_candidates(spark):
+    # Made-up credentials.
+    values = ["hunter2secret", "abcdefghijklmnopqrstuvwxyzabcdef", "p@ss!w0rd#é", "x1", "ab!cdefghijklmnopq123456?z"]
+    texts = [f'é password = "{values[0]}" ok', f"api_key: '{values[1]}'", f"DB_PASSWORD={values[2]}, next", f'{{"token":"{values[3]}","n":1}}', f'secret="{values[4]}"']
+    docs = documents(spark, list(enumerate(texts)))
+    found = secret_scan.find_candidates(docs).checkpoint()
+    assert {(r["doc_id"], r["value"]) for r in found.collect()} == {*enumerate(values), (4, "cdefghijklmnopq123456")}
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs, found).collect()}
+    assert clean == {i: text.replace(values[i], secret_scan.MARK) for i, text in enumerate(texts)}
+
+
 def test_mix(spark):
     texts = [(i, " ".join(["w"] * (i % 7 * 10))) for i in range(200)] + [(200, None), (200, None), (None, "a b c")]
     sources = {i: ("b", "a", None, "c")[i % 4] for i in range(150)} | {i: "b" for i in range(150, 201)}
