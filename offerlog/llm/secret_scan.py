@@ -77,19 +77,19 @@ def scan(candidates: DataFrame, labelled: DataFrame, least_probability: float =
     """The candidates that are secrets: id, version, start, stop, shown, probability.
 
     ``labelled`` holds candidates with a boolean ``is_secret``; rows where it
-    is null are ignored.  If the labels don't hold both kinds, nothing tells
-    them apart and every candidate is returned.  ``shown`` is the value's
+    is null are ignored.  If no label says that something is a secret, nothing
+    is returned; if all say so, every candidate is.  ``shown`` is the value's
     first quarter, four characters at most, and its length, never the secret itself.
     """
     sample = labelled.where("is_secret is not null").select(*FEATURES, F.col("is_secret").cast("double").alias("label"), F.xxhash64("value", "version", "start").alias("h"))
     sample = sample.orderBy("h").limit(MOST_LABELLED).drop("h").checkpoint()
-    kinds = sample.agg(F.count_distinct("label")).first()[0]
+    least, most = sample.agg(F.min("label"), F.max("label")).first()
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    if kinds == 2:
+    if least != most:
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=5).fit(assembler.transform(sample))
         judged = forest.transform(assembler.transform(candidates)).withColumn("p", vector_to_array("probability")[1])
     else:
-        judged = candidates.withColumn("p", F.lit(1.0))
+        judged = candidates.withColumn("p", F.lit(most or 0.0))
     shown = F.concat(F.left("value", F.least(F.lit(4), F.floor(F.char_length("value") / 4)).cast("int")), F.lit("... "), F.char_length("value"))
     return judged.where(F.col("p") >= least_probability).select(id_column, "version", "start", "stop", shown.alias("shown"), F.col("p").alias("probability"))
 

@@ -248,6 +248,12 @@ def test_assigned_values_are_candidates(spark):
     assert clean == {i: text.replace(values[i], secret_scan.MARK) for i, text in enumerate(texts)}
 
 
+def test_no_secret_among_labels(spark):
+    docs = documents(spark, [(i, f"order {10**15 + i} is in /srv/data/orders-2024/part-{i}") for i in range(20)])
+    found = secret_scan.find_candidates(docs).checkpoint()
+    assert found.count() > 20 and secret_scan.scan(found, found.withColumn("is_secret", secret_scan.settled_by_format())).count() == 0
+
+
 def test_mix(spark):
     texts = [(i, " ".join(["w"] * (i % 7 * 10))) for i in range(200)] + [(200, None), (200, None), (None, "a b c")]
     sources = {i: ("b", "a", None, "c")[i % 4] for i in range(150)} | {i: "b" for i in range(150, 201)}
