@@ -40,9 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark; every document stays."""
-    candidates = secret_scan.find_candidates(docs).checkpoint()
-    secrets = secret_scan.scan(candidates, candidates.withColumn("is_secret", secret_scan.settled_by_format()))
-    return secret_scan.redact(docs, secrets).withColumn("n_chars", F.char_length("text").cast("long"))
+    return secret_scan.redact(docs, secret_scan.find_secrets(docs)).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,8 +64,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every secret found in the documents."""
-    candidates = secret_scan.find_candidates(_table(spark, sf_dir, "documents")).checkpoint()
-    return secret_scan.scan(candidates, candidates.withColumn("is_secret", secret_scan.settled_by_format()))
+    return secret_scan.find_secrets(_table(spark, sf_dir, "documents"))
 
 
 def approximate_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

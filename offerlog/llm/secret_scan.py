@@ -2,7 +2,8 @@
 
 Any long run of key-like characters that holds a digit is a candidate, and
 so is every value assigned to a name such as password or token, whatever its
-length and characters.  A random forest, trained from labelled findings, tells secrets from serial
+length and characters.  A random forest, trained from labelled findings of the
+corpus and from the made-up ones of ``secret_examples``, tells secrets from serial
 numbers, file names and long words by length, character make-up, how usual
 the character transitions are in the corpus, how much of the candidate
 consists of dictionary words, whether it is part of a path, and the words
@@ -17,12 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlog.llm.secret_examples import WORDS, labelled_texts
 from offerlog.llm.text import BYTES, byte_views, span_hashes, word_bounds, word_hashes
 from offerlog.session import ensure_checkpoint_dir, ship_package
 
@@ -34,59 +37,104 @@ DICTIONARY_SHARE = 2e-5
 WORD_BITS = 22
 MARK = "[SECRET]"
 FEATURES = {"size": "double", "digits": "double", "capitals": "double", "changes": "double", "usual": "double", "covered": "double",
-            "slashes": "double", "in_path": "double", "named": "double", "assigned": "double", "quoted": "double"}
+            "slashes": "double", "in_path": "double", "named": "double", "assigned": "double", "quoted": "double",
+            "plainly_named": "double", "digest": "double", "hexadecimal": "double", "breaks": "double", "signs": "double", "letters": "double", "uuid": "double", "issued": "double"}
 _KEY_LIKE = np.isin(np.arange(256), np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-", np.uint8))
+_HEXADECIMAL = np.isin(np.arange(256), np.frombuffer(b"0123456789ABCDEFabcdef", np.uint8))
 _NAMES = re.compile(r"pass|pwd|secret|token|key|auth|credential", re.I)
+_PLAIN_NAMES = re.compile(r"passw|passphrase|pwd|secret|token|(api|access|private|auth)[_-]?key|credential", re.I)
+_DIGESTS = re.compile(r"sha-?\d|md5|commit|checksum|digest|hash|revision|merge|tree|fixed in|etag", re.I)
+UUID = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+#: Keys that carry their issuer's prefix.
+ISSUED = "(AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{36}|glpat-[A-Za-z0-9_-]{20}|[sr]k_live_[A-Za-z0-9]{24,}|AIza[A-Za-z0-9_-]{35}|xox[abprs]-[0-9]+-[A-Za-z0-9-]{20,}|npm_[A-Za-z0-9]{36}"
+#: Words and numbers of up to four digits, joined by signs, as in paths, file names and titles.
+JOINED_WORDS = "/?([A-Z]?[a-z]+|[0-9]{1,4})([-_/]+([A-Z]?[a-z]+[0-9]?|[0-9]{1,4}))+/?"
+_UUID, _ISSUED = re.compile(UUID), re.compile(ISSUED)
 _ASSIGNED = re.compile(rb"""(?i)(?:pass|pwd|secret|token|key|auth|credential)[\w.-]{0,40}["'\]]{0,2}[ \t]{0,4}(?::=|=>|==?|:)[ \t]{0,4}"""
                        rb"""(?:"([^"\r\n]+)"|'([^'\r\n]+)'|["']?((?:(?!</)\S)+))""")
 _FOUND = "id {kind}, version long, start int, stop int, value string, before string"
 
 
-def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per candidate: id, version (hash of the text), start and stop (characters), value, before, and FEATURES."""
+def learn_usage(docs: DataFrame, text_column: str = "text") -> Broadcast:
+    """How usual each character transition is in ``docs``, and which words are common there or in WORDS."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    kind = docs.schema[id_column].dataType.simpleString()
-    texts = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    counts = texts.select("text").mapInArrow(_corpus, "kind int, cell int, n long").groupBy("kind", "cell").agg(F.sum("n").alias("n")).checkpoint()
-    pairs = np.ones((256, 256))
+    texts = docs.where(F.col(text_column).isNotNull()).select(F.col(text_column).cast("string").alias("text"))
+    counts = texts.mapInArrow(_corpus, "kind int, cell int, n long").groupBy("kind", "cell").agg(F.sum("n").alias("n")).checkpoint()
+    pairs = np.full((256, 256), 0.1)
+    own = np.frombuffer(" ".join(WORDS).encode(), np.uint8)
+    np.add.at(pairs, (own[:-1], own[1:]), 1)
     for r in counts.where("kind = 0").toLocalIterator():  # one row per pair of bytes at most
         pairs[r["cell"] >> 8, r["cell"] & 255] += r["n"]
     words = counts.where("kind = 1")
     total = words.agg(F.sum("n")).first()[0] or 0
-    common = frozenset(r["cell"] for r in words.where(F.col("n") >= max(2.0, DICTIONARY_SHARE * total)).toLocalIterator())
-    shared = spark.sparkContext.broadcast((np.log(pairs / pairs.sum(axis=1, keepdims=True)), common))
+    common = {r["cell"] for r in words.where(F.col("n") >= max(2.0, DICTIONARY_SHARE * total)).toLocalIterator()}
+    common |= set(_cells(word_hashes(own, word_bounds(own)[0], lower=True)).tolist())
+    return spark.sparkContext.broadcast((np.log(pairs / pairs.sum(axis=1, keepdims=True)), frozenset(common)))
+
+
+def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", usage: Broadcast | None = None) -> DataFrame:
+    """One row per candidate: id, version (hash of the text), start and stop (characters), value, before, and FEATURES.
+
+    ``usage`` comes from ``learn_usage``, by default of ``docs``.
+    """
+    usage = usage or learn_usage(docs, text_column)
+    kind = docs.schema[id_column].dataType.simpleString()
+    texts = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     features = ", ".join(f"{name} {t}" for name, t in FEATURES.items())
     return texts.withColumn("version", F.xxhash64("text")).mapInArrow(
-        lambda batches: _candidates(batches, *shared.value), f"{_FOUND.format(kind=kind)}, {features}").withColumnRenamed("id", id_column)
+        lambda batches: _candidates(batches, *usage.value), f"{_FOUND.format(kind=kind)}, {features}").withColumnRenamed("id", id_column)
+
+
+def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The secrets in ``docs`` as ``scan`` gives them, learned from the examples and from findings whose format settles the matter."""
+    usage = learn_usage(docs, text_column)
+    candidates = find_candidates(docs, id_column, text_column, usage).checkpoint()
+    return scan(candidates, candidates.withColumn("is_secret", settled_by_format()), id_column=id_column, examples=examples(docs.sparkSession, usage))
+
+
+def examples(spark: SparkSession, usage: Broadcast, seed: int = 1) -> DataFrame:
+    """The candidates of ``secret_examples``, with kind and is_secret."""
+    texts = spark.createDataFrame(labelled_texts(seed), "kind string, is_secret boolean, text string")
+    found = find_candidates(texts.withColumn("of", F.struct("kind", "is_secret")), "of", "text", usage)
+    return found.select("of.*", *[c for c in found.columns if c != "of"])
 
 
 def settled_by_format() -> Column:
     """A label for candidates whose format settles the matter, else null.
 
-    Secret: an access key id with its issuer's prefix, or hexadecimal digits
-    assigned to a name such as password or token.  No secret: digits alone.
+    Secret: a key with its issuer's prefix, or hexadecimal digits assigned to
+    a name such as password or token.  No secret, unless so named: digits
+    alone, UUIDs, hexadecimal digits after a word such as commit or sha256,
+    and words and short numbers joined as in paths, file names and titles.
     """
-    value = F.col("value")
-    secret = value.rlike("^(AKIA|ASIA)[A-Z0-9]{16}$") | (value.rlike("^[0-9a-f]{16,}$") & value.rlike("[a-f]") & (F.col("named") > 0) & (F.col("assigned") > 0))
-    return F.when(secret, True).when(value.rlike("^[0-9]+$"), False)
+    value, named = F.col("value"), F.col("named") > 0
+    secret = value.rlike(f"^({ISSUED})$") | (value.rlike("^[0-9a-f]{16,}$") & value.rlike("[a-f]") & named & (F.col("assigned") > 0) & (F.col("digest") == 0))
+    clean = value.rlike(f"^({UUID}|{JOINED_WORDS})$") | (value.rlike("^[0-9a-f]{16,}$") & (F.col("digest") > 0))
+    return F.when(secret, True).when(value.rlike("^[0-9]+$") | (clean & ~named), False)
 
 
-def scan(candidates: DataFrame, labelled: DataFrame, least_probability: float = 0.5, id_column: str = "doc_id") -> DataFrame:
+def scan(candidates: DataFrame, labelled: DataFrame, least_probability: float = 0.5, id_column: str = "doc_id",
+         examples: DataFrame | None = None) -> DataFrame:
     """The candidates that are secrets: id, version, start, stop, shown, probability.
 
     ``labelled`` holds candidates with a boolean ``is_secret``; rows where it
     is null are ignored.  If no label says that something is a secret, nothing
-    is returned; if all say so, every candidate is.  ``shown`` is the value's
+    is returned; if all say so, every candidate is.  ``examples`` are
+    more labelled findings; all others together weigh no more than they do.  ``shown`` is the value's
     first quarter, four characters at most, and its length, never the secret itself.
     """
     sample = labelled.where("is_secret is not null").select(*FEATURES, F.col("is_secret").cast("double").alias("label"), F.xxhash64("value", "version", "start").alias("h"))
     sample = sample.orderBy("h").limit(MOST_LABELLED).drop("h").checkpoint()
+    sample = sample.withColumn("weight", F.lit(1.0))
+    if examples is not None:
+        more = examples.select(*FEATURES, F.col("is_secret").cast("double").alias("label"), F.lit(1.0).alias("weight")).checkpoint()
+        sample = sample.withColumn("weight", F.lit(min(1.0, more.count() / max(1, sample.count())))).union(more)
     least, most = sample.agg(F.min("label"), F.max("label")).first()
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     if least != most:
-        forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=5).fit(assembler.transform(sample))
+        forest = RandomForestClassifier(numTrees=40, maxDepth=10, seed=5, weightCol="weight").fit(assembler.transform(sample))
         judged = forest.transform(assembler.transform(candidates)).withColumn("p", vector_to_array("probability")[1])
     else:
         judged = candidates.withColumn("p", F.lit(most or 0.0))
@@ -170,12 +218,18 @@ def _features(value: np.ndarray, before: str, after: str, transitions: np.ndarra
     digit, upper = (value >= 48) & (value <= 57), (value >= 65) & (value <= 90)
     kind = digit * 1 + upper * 2
     near = before.split()[-3:]
+    text, close = value.tobytes().decode("utf-8", "replace"), " ".join(near)
+    letter = upper | ((value >= 97) & (value <= 122))
     return {
         "size": math.log(len(value)), "digits": digit.mean(), "capitals": upper.mean(), "changes": (kind[1:] != kind[:-1]).sum() / max(1, len(value) - 1),
         "usual": transitions[value[:-1], value[1:]].sum() / max(1, len(value) - 1), "covered": _covered(value, common),
         "slashes": float((value == 47).sum()), "in_path": float(bool(near) and before[-1:] not in " \n" and "/" in near[-1]),
         "named": float(bool(_NAMES.search(" ".join(near)))), "assigned": float(before.rstrip(" \"'")[-1:] in ("=", ":")),
         "quoted": float(before[-1:] in ("'", '"') and after in ("'", '"')),
+        "plainly_named": float(bool(_PLAIN_NAMES.search(close))), "digest": float(bool(_DIGESTS.search(close))),
+        "hexadecimal": float(_HEXADECIMAL[value].all()), "breaks": np.isin(value, (45, 47, 95)).mean(), "signs": (~_KEY_LIKE[value]).mean(),
+        "letters": letter.sum() / max(1, np.count_nonzero(np.diff(np.r_[False, letter]) & letter)),
+        "uuid": float(bool(_UUID.fullmatch(text))), "issued": float(bool(_ISSUED.fullmatch(text))),
     }
 
 

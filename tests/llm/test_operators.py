@@ -254,6 +254,23 @@ def test_no_secret_among_labels(spark):
     assert found.count() > 20 and secret_scan.scan(found, found.withColumn("is_secret", secret_scan.settled_by_format())).count() == 0
 
 
+def test_secrets_of_every_kind(spark):
+    # Made-up text and credentials; the forest has seen none of them.
+    clean = ["installed in /usr/lib/python3/dist-packages today", "fixed by 3f2a9c81d07be4565a1c9e0f7b2d48c6a91e03fd last week", "request 7d1f0c3a-52be-4c19-9a70-e1b6d2f48c35 failed",
+             "https://www.example.org/news/2021/03/covid-19-vaccination-programme", "sha256: 9b1c4de7a2f0835b6c1d9e7f40a2b8c35d6e1f907a4b2c8d3e5f60718293a4bc", "the covid-19-vaccination-programme began",
+             "order 4929301844720183 shipped"]
+    secret = ['password = "hunter2secret"', 'api_key = "abcdefghijklmnopqrstuvwxyzabcdef"', "DB_PASSWORD=Tr7!xq@9Lm#2", 'token = "5be1c09f7a3d2468e0b1f5a79c3d8e6042b7f19a"']
+    docs = documents(spark, list(enumerate([*clean, *secret]))).checkpoint()
+    found = {r["doc_id"] for r in secret_scan.find_secrets(docs).collect()}
+    usage = secret_scan.learn_usage(docs)
+    held_out = secret_scan.examples(spark, usage, seed=2).withColumn("doc_id", F.monotonically_increasing_id()).checkpoint()
+    judged = secret_scan.scan(held_out, held_out.limit(0), examples=secret_scan.examples(spark, usage)).select("doc_id", F.lit(True).alias("said"))
+    right = F.avg((F.coalesce("said", F.lit(False)) == F.col("is_secret")).cast("int"))
+    accuracy = {r["kind"]: r["right"] for r in held_out.join(judged, "doc_id", "left").groupBy("kind").agg(right.alias("right")).collect()}
+    assert len(accuracy) == 15 and min(accuracy.values()) >= 0.9, accuracy
+    assert found == set(range(len(clean), len(docs.collect())))
+
+
 def test_mix(spark):
     texts = [(i, " ".join(["w"] * (i % 7 * 10))) for i in range(200)] + [(200, None), (200, None), (None, "a b c")]
     sources = {i: ("b", "a", None, "c")[i % 4] for i in range(150)} | {i: "b" for i in range(150, 201)}
