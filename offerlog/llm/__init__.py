@@ -11,6 +11,9 @@ Each module holds one operator with its own general interface:
 - ``cross_polytope``: approximate nearest neighbours.
 - ``substring_dedup``: long passages that repeat across documents.
 - ``bpe``: byte-pair encoding and decoding through a distinct-word table.
+- ``rank_bpe``: byte-level byte-pair encoding by merge ranks, in two tiers.
+- ``vector_codes``: vectors as short codes with learned codebooks.
+- ``lexical_search``: ranked search of many queries that share partial scores.
 - ``mixing``: sampling sources to target weights.
 
 ``queries`` applies them to a folder of tables.

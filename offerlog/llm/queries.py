@@ -7,12 +7,14 @@ and returns the operator's whole result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlog.llm import bpe, cross_polytope, exact_topk, language_id, mixing, near_dedup, secret_scan, substring_dedup, url_filter, warc
+from offerlog.llm import (bpe, cross_polytope, exact_topk, language_id, lexical_search, mixing, near_dedup, rank_bpe, secret_scan, substring_dedup,
+                          url_filter, vector_codes, warc)
 from offerlog.session import work_dir
 
 ALLOWED_URLS = ["org/", "com/fr/"]
@@ -28,6 +30,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def ranks_file() -> str:
+    """The merge ranks in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingle sets are 85% alike."""
     return near_dedup.near_duplicates(_table(spark, sf_dir, "documents"), shingle_words=3, min_percent=85)
@@ -90,3 +97,26 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     mix = mixing.mix_sources(_table(spark, sf_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def rank_encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts and digests of the documents' ids by merge rank and of the bytes decoded from them."""
+    ids = rank_bpe.encode(_table(spark, sf_dir, "documents"), ranks_file())
+    digests = F.struct("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
+    contents = rank_bpe.decode(ids.select(digests.alias("key"), "ids"), ranks_file(), id_column="key")
+    return contents.select("key.*", F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """16-byte codes of all vectors, their squared errors, and those errors summed over each label."""
+    rows = _table(spark, sf_dir, "embeddings").select(F.struct("vec_id", "label").alias("row"), "embedding")
+    codes, books = vector_codes.compress(rows, id_column="row")
+    codes = codes.select("row.*", F.lower(F.hex("code")).alias("code"), "error").checkpoint()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(books.text().encode()).hexdigest()
+    return codes.join(by_label, codes.label.eqNullSafe(by_label.of)).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
