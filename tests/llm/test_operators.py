@@ -303,3 +303,26 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, texts), "")
     assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(
         map(str, [(1, a), (None, b), (2, c), (3, d), (4, ""), (None, None)]))
+
+
+def test_templated_pages_are_not_compared_in_full(spark, monkeypatch):
+    """Pages that share half their words but are no copies: twice the pages send at most about twice the texts."""
+    sent = []
+    confirm, clusters = near_dedup._confirm, near_dedup._in_clusters
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(near_dedup, "_confirm", lambda pairs, *a: sent.append(2 * pairs.count()) or confirm(pairs, *a))
+
+    def counted(found, parts, rows, compare):
+        if "text" in rows.columns:
+            sent.append(found.count())
+        return clusters(found, parts, rows, compare)
+
+    monkeypatch.setattr(near_dedup, "_in_clusters", counted)
+    template, totals = words(1, 60), []
+    for pages in (300, 600):
+        sent.clear()
+        texts = [(i, " ".join(template + words(100 + i, 60))) for i in range(pages)] + [(10_000, " ".join(template + words(100, 60) + ["more"]))]
+        found = near_dedup.near_duplicates(documents(spark, texts)).where("not kept").collect()
+        assert [r["doc_id"] for r in found] == [10_000]
+        totals.append(sum(sent))
+    assert totals[1] <= 2.2 * totals[0] and totals[1] <= 2.2 * 600, totals
