@@ -35,6 +35,8 @@ from offerlog.session import ship_package
 #: The broadcast table holds at most so many words of at most LONGEST bytes.
 FREQUENT = 400_000
 LONGEST = 48
+#: Longer words are dealt to so many tasks each.
+SPREAD = 64
 #: A task counts so many distinct words before it passes them on, and passes on those
 #: that it has met so often.  The others are encoded with the rare words.
 HELD_WORDS = 500_000
@@ -172,9 +174,11 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
 
     # The key is a struct, so that null ids meet and both sides are dealt once, by the same column.
     key = f"key struct<id:{kind},version:bigint>"
-    keyed = texts.select(F.struct("id", F.crc32(F.col("text").cast("binary")).alias("version")).alias("key"), "text")
+    keyed = texts.select(F.struct("id", F.xxhash64("text").alias("version")).alias("key"), "text")
     rare = keyed.mapInArrow(lambda batches: _rare_words(batches, frequent.value), f"{key}, at int, word string")
-    coded = rare.repartition("word").sortWithinPartitions("word").mapInArrow(lambda batches: _encode_rare(batches, model), f"{key}, placed binary")
+    # A long word never counts as frequent, but may stand in every text.
+    spread = F.when(F.octet_length("word") > LONGEST, F.pmod(F.xxhash64("key"), F.lit(SPREAD))).otherwise(0)
+    coded = rare.repartition("word", spread).sortWithinPartitions("word").mapInArrow(lambda batches: _encode_rare(batches, model), f"{key}, placed binary")
     found = coded.groupBy("key").agg(F.collect_list("placed").alias("found"))
     ranked = keyed.mapInArrow(lambda batches: _rank(batches, frequent.value), f"{key}, ranks binary, n int")
     whole = ranked.join(found, "key", "left").select("key.id", "ranks", "n", "found")

@@ -87,7 +87,7 @@ def _letters() -> np.ndarray:
     """Each code point's lower-case letter, or 0 where it is no letter."""
     if not _LETTERS:
         table = np.zeros(0x110000, np.uint32)
-        for c in range(0x30000):
+        for c in range(len(table)):
             if chr(c).isalpha():
                 low = chr(c).lower()
                 table[c] = ord(low) if len(low) == 1 else c

@@ -19,7 +19,8 @@ RANGE_BITS = 12
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_epochs: int = 2,
-                seed: int = 1, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
+                seed: int = 1, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+                draw: Column | None = None) -> DataFrame:
     """One row per document: id, source, size, source_size, target, taken.
 
     Sources in code point order, null last, get ``weights`` in turn, and
@@ -31,14 +32,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     words add up to its target, rounded down.
 
     Null texts have size 0.  The order depends on id and size alone, so
-    reruns agree; equal rows are interchangeable.  No documents: no rows.
+    reruns agree; equal rows are interchangeable.  ``draw`` gives the value
+    whose hash sets the order, where ids change from run to run.  No
+    documents: no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select(
         F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    place = F.xxhash64("id", F.lit(seed))
-    sized = sized.select("*", place.alias("place"), F.shiftrightunsigned(place, 64 - RANGE_BITS).alias("part")).checkpoint()
+        F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.col(id_column) if draw is None else draw, F.lit(seed)).alias("place"))
+    place = F.col("place")
+    sized = sized.select("*", F.shiftrightunsigned(place, 64 - RANGE_BITS).alias("part")).checkpoint()
     ranges = sized.groupBy("source", "part").agg(F.sum("size").alias("words")).checkpoint()
     so_far = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("source", "part", F.coalesce(F.sum("words").over(so_far), F.lit(0)).alias("earlier"))
@@ -90,6 +94,7 @@ def materialise(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> D
 
     The one document per source that the budget cuts counts as whole from
     half its words on.  Documents without words are left as they are, once.
+    Ids must be unique: rows that share one are all taken as often as the most frequent.
     """
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(1).cast("int")
     wanted = mix.select(F.col(id_column).alias("mix_key"), times.alias("mix_times")).groupBy("mix_key").agg(

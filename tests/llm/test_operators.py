@@ -284,6 +284,17 @@ def test_mix(spark):
         total[r["source"]] = (r["source_size"], r["target"])
     assert all(taken[s] == int(target) and target <= 2 * size for s, (size, target) in total.items())
     assert sum(t for _, t in total.values()) == pytest.approx(1.5 * sum(s for s, _ in total.values()))
+    sizes = {r["source"]: r["source_size"] for r in rows}
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    want, left, open_sources = {}, 1.5 * sum(sizes.values()), set(order)
+    while open_sources:  # sources at their limit leave the rest to the others
+        level = left / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if level * weight[s] >= 2 * sizes[s]}
+        want |= {s: 2 * sizes[s] if s in full else level * weight[s] for s in full or open_sources}
+        left -= sum(want[s] for s in full)
+        open_sources = open_sources - full if full else set()
+    assert {s: t for s, (_, t) in total.items()} == pytest.approx(want)
     assert mixing.materialise(docs, mixing.mix_sources(docs)).columns == docs.columns
     assert mixing.mix_sources(documents(spark, [])).count() == 0
 
@@ -295,6 +306,25 @@ def test_pipeline(spark, data_dir):
     assert out.count() > 0 and out.where("n_tokens = 0").count() == 0
 
 
+def test_pipeline_mixes_rows_without_an_id(spark):
+    import corpus_pipeline
+
+    texts = [(i if i % 2 else None, f"row {i} of ten words a b c d e") for i in range(400)]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, texts), "")
+    assert abs(mixed.count() - 600) <= 1 and mixed.distinct().count() == 400
+
+
+def test_texts_with_equal_checksums_stay_apart(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["plumless", "buckeroo", "-" * 60, "-" * 60 + " a"]  # the first two have the same CRC-32
+    ids = bpe.encode(documents(spark, [(None, t) for t in texts]), file)
+    assert sorted(r["text"] for r in bpe.decode(ids, file).collect()) == sorted(texts)
+
+
+def test_letters_of_every_plane():
+    assert all(language_id._letters()[ord(c)] for c in "aÉ漢\U00031350") and not language_id._letters()[ord("1")]
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     import corpus_pipeline
 
