@@ -23,15 +23,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept.select("row.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates: the smallest doc_id, rows without one last.
-
-    Rows are told apart by a key of their own, written once so that it never
-    changes, because several rows may share a doc_id or have none.
-    """
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a ``row_key`` each, written once so that it never changes: several rows may share a doc_id or have none."""
     path = work_dir(spark, "rows")
     docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each group of near-duplicates: the smallest doc_id, rows without one last."""
+    rows = _numbered(spark, docs)
     groups = near_dedup.near_duplicates(rows, id_column="row_key").select("row_key", "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
     first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
@@ -45,7 +46,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words."""
-    return mixing.materialise(docs, mixing.mix_sources(docs))
+    rows = _numbered(spark, docs)
+    mix = mixing.mix_sources(rows, id_column="row_key", draw=F.struct("doc_id", "text"))
+    return mixing.materialise(rows, mix, id_column="row_key").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
