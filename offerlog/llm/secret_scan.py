@@ -70,8 +70,10 @@ def learn_usage(docs: DataFrame, text_column: str = "text") -> Broadcast:
     words = counts.where("kind = 1")
     total = words.agg(F.sum("n")).first()[0] or 0
     common = {r["cell"] for r in words.where(F.col("n") >= max(2.0, DICTIONARY_SHARE * total)).toLocalIterator()}
-    common |= set(_cells(word_hashes(own, word_bounds(own)[0], lower=True)).tolist())
-    return spark.sparkContext.broadcast((np.log(pairs / pairs.sum(axis=1, keepdims=True)), frozenset(common)))
+    known = np.zeros(1 << WORD_BITS, bool)
+    known[list(common)] = True
+    known[_cells(word_hashes(own, word_bounds(own)[0], lower=True))] = True
+    return spark.sparkContext.broadcast((np.log(pairs / pairs.sum(axis=1, keepdims=True)), known))
 
 
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", usage: Broadcast | None = None) -> DataFrame:
@@ -197,24 +199,26 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], transitions: np.ndarray, common: frozenset[int]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], transitions: np.ndarray, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, found = [], []
         for i, data in enumerate(byte_views(batch.column("text"))):
-            for a, b in _spans(data):
+            spans = _spans(data)
+            characters = np.cumsum((data & 0xC0) != 0x80) if spans else None
+            for a, b in spans:
                 value = data[a:b]
-                start = int(((data[:a] & 0xC0) != 0x80).sum())
+                start = int(characters[a - 1]) if a else 0
                 before = data[max(0, a - 60) : a].tobytes().decode("utf-8", "ignore")
                 after = data[b : b + 1].tobytes().decode("utf-8", "ignore")
                 rows.append(i)
-                found.append({"start": start, "stop": start + int(((value & 0xC0) != 0x80).sum()), "value": value.tobytes().decode("utf-8", "replace"), "before": before}
+                found.append({"start": start, "stop": int(characters[b - 1]), "value": value.tobytes().decode("utf-8", "replace"), "before": before}
                              | _features(value, before, after, transitions, common))
         kinds = pa.schema([("start", pa.int32()), ("stop", pa.int32()), ("value", pa.string()), ("before", pa.string()), *((n, pa.float64()) for n in FEATURES)])
         keys = batch.select(["id", "version"]).take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_arrays([*keys.columns, *pa.RecordBatch.from_pylist(found, kinds).columns], ["id", "version", *kinds.names])
 
 
-def _features(value: np.ndarray, before: str, after: str, transitions: np.ndarray, common: frozenset[int]) -> dict[str, float]:
+def _features(value: np.ndarray, before: str, after: str, transitions: np.ndarray, common: np.ndarray) -> dict[str, float]:
     digit, upper = (value >= 48) & (value <= 57), (value >= 65) & (value <= 90)
     kind = digit * 1 + upper * 2
     near = before.split()[-3:]
@@ -233,19 +237,19 @@ def _features(value: np.ndarray, before: str, after: str, transitions: np.ndarra
     }
 
 
-def _covered(value: np.ndarray, common: frozenset[int]) -> float:
+def _covered(value: np.ndarray, common: np.ndarray) -> float:
     """The share of a candidate that consists of dictionary words of four letters or more."""
-    value = value[:256]
     lowered = BYTES[np.where((value >= 65) & (value <= 90), value + 32, value)]
-    starts, sizes = (x.ravel() for x in np.meshgrid(np.arange(len(value)), np.arange(4, 17), indexing="ij"))
-    inside = starts + sizes <= len(value)
-    starts, sizes = starts[inside], sizes[inside]
-    longest: dict[int, int] = {}
-    for start, size, cell in zip(starts.tolist(), sizes.tolist(), _cells(span_hashes(lowered, starts, starts + sizes)).tolist()):
-        if cell in common:
-            longest[start] = size
+    longest = np.zeros(len(value), np.int64)
+    for at in range(0, len(value), 1 << 16):
+        near = lowered[at : at + (1 << 16) + 16]
+        for size in range(4, min(16, len(near)) + 1):
+            starts = np.arange(min(1 << 16, len(near) - size + 1))
+            known = common[_cells(span_hashes(near, starts, starts + size))]
+            longest[at + starts[known]] = size
+    longest = longest.tolist()
     covered, at = 0, 0
     while at < len(value):
-        covered += longest.get(at, 0)
-        at += longest.get(at, 1)
+        covered += longest[at]
+        at += longest[at] or 1
     return covered / len(value)
