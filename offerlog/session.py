@@ -77,17 +77,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+#: Rows that a Python worker gets at a time, at most: a row may hold a whole document.
+BATCH_ROWS = 2000
+BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session.
 
-    Jobs that run Python on executors (the fetch) need it.  The package is
-    zipped once per application into the shared work area and added with
-    ``addPyFile``; an installed package makes this a no-op in effect.
+    Jobs that run Python on executors need it.  The package is zipped once
+    per application into a folder of Spark's driver and added with
+    ``addPyFile``; an installed package makes this a no-op in effect.  Larger
+    Arrow batches than ``BATCH_ROWS`` are turned down, so that workers stay small.
     """
     import shutil
 
+    if not 0 < int(spark.conf.get(BATCH_KEY, "10000")) <= BATCH_ROWS:
+        spark.conf.set(BATCH_KEY, BATCH_ROWS)
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
