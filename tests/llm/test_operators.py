@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerlog.llm import bpe, cross_polytope, exact_topk, language_id, mixing, near_dedup, secret_scan, substring_dedup, url_filter, warc
+from offerlog.llm import bpe, cross_polytope, exact_topk, graph, language_id, mixing, near_dedup, secret_scan, substring_dedup, url_filter, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, found string, at int"
@@ -356,3 +356,17 @@ def test_templated_pages_are_not_compared_in_full(spark, monkeypatch):
         assert [r["doc_id"] for r in found] == [10_000]
         totals.append(sum(sent))
     assert totals[1] <= 2.2 * totals[0] and totals[1] <= 2.2 * 600, totals
+
+
+@pytest.mark.parametrize("few", [10**6, 0])
+def test_components(spark, monkeypatch, few):
+    monkeypatch.setattr(graph, "FEW_LINKS", few)
+    pick = random.Random(3)
+    links = [(i, i + 1) for i in range(100, 140)] + [(pick.randrange(60), pick.randrange(60)) for _ in range(45)] + [(7, 7), (200, 150), (150, 200)]
+    group = {i: i for link in links for i in link if link[0] != link[1]}
+    for _ in group:
+        for a, b in links:
+            if a != b:
+                group[a] = group[b] = min(group[a], group[b])
+    assert dict(map(tuple, graph.components(spark.createDataFrame(links, "a long, b long")).collect())) == group
+    assert graph.components(spark.createDataFrame([], "a long, b long")).count() == 0
