@@ -15,11 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlog.functions import epoch_to_iso as _epoch_to_iso
-from offerlog.operators import activity, chain, nodes, quality, sequence, shaping, trends
+from offerlog.operators import activity, chain, daily_states, holes, nodes, quality, sequence, shaping, trends
+from offerlog.plans import consecutive, daily_metrics
 from offerlog.plans import report as report_plans
 from offerlog.plans import sync
 from offerlog.session import ensure_checkpoint_dir, work_dir
 from offerlog.sinks import report as report_files
+from offerlog.sinks.partitions import overwrite_partitions, read_partitions
 from offerlog.sinks import store as store_ops
 from offerlog.sinks.store import RequestStore, SummaryVersions
 from offerlog.sources import calls as call_log
@@ -280,6 +282,11 @@ def report_completeness(spark: SparkSession, root: str) -> DataFrame:
     return trends.report_completeness(_requests(spark, root), read_table(spark, root, "sync_runs"))
 
 
+def hole_age_report(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """How many sync runs found each missing index missing, and for how long."""
+    return holes.hole_age_report(_requests(spark, root), read_table(spark, root, "sync_runs"), as_of)
+
+
 # Jobs that write.  Each writes under a fresh folder of the shared work area.
 
 # Report date of a full sync run: 2025-03-15 02:00 UTC, which reports 2025-03-14.
@@ -385,6 +392,33 @@ def daily_run(spark: SparkSession, root: str, folder: str, as_of: int) -> report
     )
 
 
+def refresh_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The daily activity table after a sync; only days that it changed are rewritten."""
+    store = _store(spark, root, "metrics-store")
+    return daily_metrics.refresh_daily_metrics(store, read_table(spark, root, "fetched_records"), work_dir(spark, "daily-metrics"))
+
+
+def consecutive_daily_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One daily run after another on the same store and summary, a row for each."""
+    return consecutive.consecutive_daily_runs(
+        _store(spark, root, "daily-store"), read_table(spark, root, "fetched_records"), SummaryVersions(spark, work_dir(spark, "summary")),
+        read_table(spark, root, "dp_unique_requests"), work_dir(spark, "reports"))
+
+
+def summary_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The summary rows that a sync adds or changes."""
+    return consecutive.summary_changes(
+        _store(spark, root, "changes-store"), read_table(spark, root, "fetched_records"), SummaryVersions(spark, work_dir(spark, "summary")),
+        read_table(spark, root, "dp_unique_requests"), work_dir(spark, "summary-changes"))
+
+
+def active_nodes_any_window(spark: SparkSession, root: str, windows: tuple[int, ...] = (1, 7, 30, 90)) -> DataFrame:
+    """About how many nodes were active in the days up to each day, from one stored state a day."""
+    folder = work_dir(spark, "daily-states")
+    overwrite_partitions(daily_states.daily_states(_requests(spark, root)), folder, "day")
+    return daily_states.active_nodes_in_windows(read_partitions(spark, folder, daily_states.STATES), windows)
+
+
 def daily_reports_backfill(spark: SparkSession, root: str) -> DataFrame:
     return report_plans.daily_reports_backfill(_requests(spark, root), work_dir(spark, "daily-reports"))
 

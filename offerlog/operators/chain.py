@@ -43,7 +43,7 @@ def max_as_of(probes: DataFrame, probe_keys: list[str], probe_col: str, obs: Dat
 
     o = obs.select(F.col(key_col).alias("_k"), F.col(value_col).cast("bigint").alias("_v")).filter(
         F.col("_k").isNotNull()
-    )
+    ).groupBy("_k").agg(F.max("_v").alias("_v"))  # a key observed very often becomes one row
     per_bucket = o.groupBy(bucket(F.col("_k")).alias("_b")).agg(F.max("_v").alias("_bmax"))
     dense = spark.range(0, n_buckets).withColumnRenamed("id", "_b").join(per_bucket, "_b", "left")
     prefix = dense.select(

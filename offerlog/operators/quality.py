@@ -38,7 +38,7 @@ def store_integrity_check(requests: DataFrame) -> DataFrame:
          F.format_string("stored %s before event %s", F.col("local_created_at"), F.col("createdAt"))),
     ]
     broken = F.filter(
-        F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(cond, F.lit(False)).alias("hit"), detail.alias("detail"))
+        F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(cond, F.lit(False)).alias("hit"), F.when(cond, detail).alias("detail"))
                   for name, cond, detail in rules]),
         lambda r: r["hit"],
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlog.functions import floor_div
+from offerlog.operators.bitmaps import index_bitmaps, with_membership
 
 # Width, in ids, of the ranges that hole finding sorts independently.
 BUCKET_IDS = 1 << 17
@@ -243,14 +244,11 @@ def request_id_range(requests: DataFrame, block_counts: DataFrame, chunk_size: i
 def lookup_requests(requests: DataFrame, ids: DataFrame, id_col: str = "dpRequestId") -> DataFrame:
     """For each distinct id of ``ids``, whether the store holds it.
 
-    Both sides are reduced to distinct ids first; the aggregation leaves
-    each side partitioned by id, so the join adds no further exchange.
+    The stored indexes are packed into bitmaps where they are read, so the
+    shuffle carries about a bit per stored index and never a single one.
     """
     wanted = ids.select(F.col(id_col).alias("dpRequestId")).filter(F.col("dpRequestId").isNotNull()).distinct()
-    stored = requests.select("dpRequestId").distinct().withColumn("found", F.lit(True))
-    return wanted.join(stored, "dpRequestId", "left").select(
-        "dpRequestId", F.coalesce(F.col("found"), F.lit(False)).alias("found")
-    )
+    return with_membership(wanted, index_bitmaps(requests), "found")
 
 
 def ranked_missing_ids(runs: DataFrame, bucket_ids: int = BUCKET_IDS) -> DataFrame:
