@@ -39,10 +39,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float | None = No
         usable = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     rows, queries = usable.agg(F.count("*"), F.count_if("is_query")).first()
     blocks, query_blocks = max(1, -(-rows // BLOCK_ROWS)), max(1, -(-queries // QUERY_ROWS))
-    columns = _dealt(usable, blocks, BLOCK_ROWS, width).select(
-        "ids", "cells", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))).alias("meet"))
-    asked = _dealt(usable.where("is_query"), query_blocks, QUERY_ROWS, width).selectExpr("part as meet", "ids as qids", "cells as qcells")
-    found = columns.join(asked, "meet").select("ids", "cells", "qids", "qcells").mapInArrow(
+    # Every block of candidates is a key of its own and meets all queries, so as many tasks work as there are blocks.
+    columns = _dealt(usable, blocks, BLOCK_ROWS, width)
+    each_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    asked = _dealt(usable.where("is_query"), query_blocks, QUERY_ROWS, width).select(
+        F.col("ids").alias("qids"), F.col("cells").alias("qcells"), each_part.alias("part"))
+    found = columns.join(asked, "part").select("ids", "cells", "qids", "qcells").mapInArrow(
         lambda batches: _search(batches, k, width), "query_id long, vec_id long, score double")
     return ranked(found, k, "long" if scale is not None else "double")
 
