@@ -84,9 +84,9 @@ class WarcReader(DataSourceReader):
         store, root = fs.FileSystem.from_uri(self.path)
         found = [f for f in store.get_file_info(fs.FileSelector(root, recursive=True))
                  if f.is_file and f.base_name[0] not in "_."]
-        groups, size = [], PARTITION_BYTES
+        groups, size = [], 0
         for f in sorted(found, key=lambda f: f.path):
-            if size + f.size > PARTITION_BYTES:
+            if not groups or size + f.size > PARTITION_BYTES:
                 groups.append(Files([]))
                 size = 0
             groups[-1].paths.append(f.path)

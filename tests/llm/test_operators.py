@@ -370,3 +370,10 @@ def test_components(spark, monkeypatch, few):
                 group[a] = group[b] = min(group[a], group[b])
     assert dict(map(tuple, graph.components(spark.createDataFrame(links, "a long, b long")).collect())) == group
     assert graph.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_empty_archive_files_hold_no_records(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", "text")], "page_id long, url string, html string")
+    warc.write_warc(pages, str(tmp_path / "w"))
+    (tmp_path / "w" / "a-first.warc").write_bytes(b"")
+    assert [r["payload_bytes"] for r in warc.read_warc(spark, str(tmp_path / "w")).collect()] == [4]
