@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -40,7 +41,8 @@ def read_warc(spark: SparkSession, path: str, columns: str = COLUMNS) -> DataFra
 
     ``payload`` is the content without protocol headers: empty for a revisit,
     whose ``payload_bytes`` still tells the length of the full payload.
-    Files ending in ``.gz`` are decompressed.  A cut-off record raises an error.
+    Paths may be local or lead to any store that Arrow reads, such as HDFS or
+    S3 (``s3a://`` too).  Files ending in ``.gz`` are decompressed.  A cut-off record raises an error.
     """
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -81,7 +83,7 @@ class WarcReader(DataSourceReader):
             self.wanted[name] = self.wanted.get(name, values) & values
 
     def partitions(self) -> list[Files]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = fs.FileSystem.from_uri(store_uri(self.path))
         found = [f for f in store.get_file_info(fs.FileSelector(root, recursive=True))
                  if f.is_file and f.base_name[0] not in "_."]
         groups, size = [], 0
@@ -94,7 +96,7 @@ class WarcReader(DataSourceReader):
         return groups or [Files([])]
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = fs.FileSystem.from_uri(store_uri(self.path))
         schema, rows, size = to_arrow_schema(self.schema), [], 0
         for path in partition.paths:
             with store.open_input_file(path) as raw:
@@ -132,6 +134,11 @@ class WarcReader(DataSourceReader):
             stream.seek(left, io.SEEK_CUR)
 
 
+def store_uri(path: str) -> str:
+    """``path`` with the scheme by which Arrow knows its store; Spark's names for S3 differ."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
 def _header(stream: io.BufferedIOBase) -> tuple[dict[str, str], int]:
     """Header fields up to the empty line, and the bytes read."""
     fields, size = {}, 0
