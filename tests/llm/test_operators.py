@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -142,14 +143,36 @@ def test_exact_search(spark):
     assert exact_topk.top_k(frame.limit(0), F.col("vec_id") % 10 == 0, 5).count() == 0
 
 
-def test_approximate_search(spark):
+@pytest.mark.parametrize("bucket_rows", [256, 1])
+def test_approximate_search(spark, bucket_rows):
     frame, usable = vectors(spark)
+    frame = frame.union(spark.createDataFrame([(1000, [0.0] * 20, "x", 0.0)], frame.schema))  # a zero vector takes no part
     got = {}
-    for r in cross_polytope.nearest(frame, F.col("vec_id") % 5 == 0, 10).collect():
+    for r in cross_polytope.nearest(frame, F.col("vec_id") % 5 == 0, 10, bucket_rows=bucket_rows).collect():
         got.setdefault(r["query_id"], set()).add(r["vec_id"])
         assert r["score"] == pytest.approx(usable[r["query_id"]] @ usable[r["vec_id"]])
     recall = [len(got[q] & set(ranked(usable, q, 10))) / 10 for q in usable if q % 5 == 0]
-    assert np.mean(recall) >= 0.9
+    assert np.mean(recall) >= 0.9 and 1000 not in got
+    assert cross_polytope.nearest(frame.limit(0), F.col("vec_id") % 5 == 0, 10).count() == 0
+
+
+def test_few_vectors_are_all_found(spark):
+    frame, usable = vectors(spark, n=12)
+    got = cross_polytope.nearest(frame, F.lit(True), 20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(usable, len(usable) - 1)
+
+
+@pytest.mark.parametrize("rows", [10**5, 10**6, 10**8])
+def test_buckets_follow_the_number_of_vectors(rows):
+    axes = cross_polytope.bucket_axes(rows, 64, 256)
+    assert 128 <= rows / np.prod([2 * n for n in axes]) <= 256 or len(axes) == 2 and axes[1] == 1
+    unit = np.random.default_rng(4).standard_normal((30, 64))
+    signs = np.random.default_rng(5).choice([-1.0, 1.0], (3, 3, 64))
+    turned = [cross_polytope.rotate(unit, flips) for flips in signs[:2]]
+    ends = [np.concatenate([t[:, :n], -t[:, :n]], axis=1) for t, n in zip(turned, (64, 4))]
+    sums = (ends[0][:, :, None] + ends[1][:, None, :]).reshape(30, -1)
+    near = cross_polytope.nearest_buckets(unit, signs, [64, 4], 25)
+    assert np.array_equal(np.sort(near, axis=1), np.sort(np.argsort(-sums, axis=1)[:, :25], axis=1))
 
 
 @pytest.mark.parametrize("compression", ["none", "gzip"])
@@ -221,6 +244,43 @@ def test_languages(spark):
     assert language_id.predict(docs, nothing).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_languages_match_exact_trigram_sets(spark):
+    pick = random.Random(8)
+    letters = {"a": "abcdefgh", "b": "efghijkl", "c": "ijklmnép"}
+    lang = {i: "abc"[i % 3] for i in range(120)}
+    texts = [(i, " ".join("".join(pick.choice(letters[lang[i]]) for _ in range(4)) for _ in range(30)) + " 12!") for i in range(120)]
+
+    def trigrams(text):
+        low = "".join(c.lower() if c.isalpha() else " " for c in f" {text} ")
+        return [low[i - 1 : i + 2] for i in range(1, len(low) - 1) if low[i] != " "]
+
+    counts = {name: Counter(g for i, t in texts if i < 90 and lang[i] == name for g in trigrams(t)) for name in letters}
+    shares = {name: {g: n / sum(c.values()) for g, n in c.items()} for name, c in counts.items()}
+    typical = {name: {g for g, x in own.items() if x >= language_id.LEAST_SHARE and x >= language_id.LEAST_OF_BEST * max(s.get(g, 0) for s in shares.values())}
+               for name, own in shares.items()}
+    docs = documents(spark, texts, lang=lang)
+    got = {r["doc_id"]: r for r in language_id.predict(docs, language_id.learn(docs.where("doc_id < 90"))).collect()}
+    for i, text in texts:
+        found = trigrams(text)
+        exact = {name: np.mean([g in typical[name] for g in found]) for name in letters}
+        assert got[i]["lang_pred"] == max(exact, key=exact.get) and got[i]["score"] == pytest.approx(max(exact.values()), abs=0.03)
+
+
+def test_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    docs = documents(spark, [])
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_warc(pages, str(tmp_path / "warc"))
+    assert warc.read_warc(spark, str(tmp_path / "warc")).count() == 0
+    assert url_filter.filter_urls(pages, ["org/"], ["com/"]).count() == 0
+    assert secret_scan.find_secrets(docs).count() == 0
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert bpe.decode(bpe.encode(docs, file), file).count() == 0
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_secrets(spark):
     pick = random.Random(6)
     hexes = lambda n: "".join(pick.choice("0123456789abcdef") for _ in range(n - 1)) + "a"
@@ -377,3 +437,7 @@ def test_empty_archive_files_hold_no_records(spark, tmp_path):
     warc.write_warc(pages, str(tmp_path / "w"))
     (tmp_path / "w" / "a-first.warc").write_bytes(b"")
     assert [r["payload_bytes"] for r in warc.read_warc(spark, str(tmp_path / "w")).collect()] == [4]
+
+
+def test_archive_stores():
+    assert [warc.store_uri(p) for p in ("s3a://b/x", "s3n://b/x", "s3://b/x", "hdfs://h/s3a://", "/a")] == ["s3://b/x", "s3://b/x", "s3://b/x", "hdfs://h/s3a://", "/a"]
