@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlog.functions import epoch_to_iso as _epoch_to_iso
-from offerlog.operators import activity, chain, daily_states, holes, nodes, quality, sequence, shaping, trends
-from offerlog.plans import consecutive, daily_metrics
+from offerlog.operators import activity, chain, coverage, daily_states, holes, nodes, offers, quality, sequence, shaping, trends
+from offerlog.plans import consecutive, corrections, daily_metrics
 from offerlog.plans import report as report_plans
 from offerlog.plans import sync
 from offerlog.session import ensure_checkpoint_dir, work_dir
@@ -278,6 +278,17 @@ def node_price_bands_daily(spark: SparkSession, root: str) -> DataFrame:
     return trends.node_price_bands_daily(_requests(spark, root))
 
 
+def nodes_online_daily(spark: SparkSession, root: str, gap: int = 21600) -> DataFrame:
+    """How many nodes were online at once on each day, at the peak and on average."""
+    return trends.nodes_online_daily(_requests(spark, root), gap)
+
+
+def unbeaten_offers(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    """The active nodes whose offer no other active node beats on size and price."""
+    ensure_checkpoint_dir(spark)
+    return offers.unbeaten_offers(_requests(spark, root), as_of)
+
+
 def report_completeness(spark: SparkSession, root: str) -> DataFrame:
     return trends.report_completeness(_requests(spark, root), read_table(spark, root, "sync_runs"))
 
@@ -308,6 +319,17 @@ def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
     return sync.incremental_sync(store, read_table(spark, root, "fetched_records"))
 
 
+def cold_start_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many active nodes a first report would cover, run by run, at several lookback settings."""
+    return coverage.cold_start_coverage(incremental_sync(spark, root), read_table(spark, root, "sync_runs"), read_table(spark, root, "block_counts"))
+
+
+def refresh_stored_records(spark: SparkSession, root: str) -> DataFrame:
+    """The stored records that later deliveries correct, after writing the corrected store."""
+    corrected = RequestStore(spark, work_dir(spark, "corrected-store"))
+    return corrections.refresh_stored_records(_store(spark, root, "store"), read_table(spark, root, "fetched_records"), corrected)
+
+
 def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     store = _store(spark, root, "backfill")
