@@ -165,6 +165,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     spark = docs.sparkSession
     ship_package(spark)
     model = _model(tokenizer_file)
+    width = "<u2" if len(_pieces(json.loads(model))) <= 1 << 16 else "<u4"  # of the rare words' ids on their way
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.make_valid_utf8(F.col(text_column).cast("string")), F.lit("")).alias("text"))
     counted = texts.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -178,11 +179,11 @@ def encode(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text
     rare = keyed.mapInArrow(lambda batches: _rare_words(batches, frequent.value), f"{key}, at int, word string")
     # A long word never counts as frequent, but may stand in every text.
     spread = F.when(F.octet_length("word") > LONGEST, F.pmod(F.xxhash64("key"), F.lit(SPREAD))).otherwise(0)
-    coded = rare.repartition("word", spread).sortWithinPartitions("word").mapInArrow(lambda batches: _encode_rare(batches, model), f"{key}, placed binary")
+    coded = rare.repartition("word", spread).sortWithinPartitions("word").mapInArrow(lambda batches: _encode_rare(batches, model, width), f"{key}, placed binary")
     found = coded.groupBy("key").agg(F.collect_list("placed").alias("found"))
     ranked = keyed.mapInArrow(lambda batches: _rank(batches, frequent.value), f"{key}, ranks binary, n int")
     whole = ranked.join(found, "key", "left").select("key.id", "ranks", "n", "found")
-    return whole.mapInArrow(lambda batches: _fill(batches, frequent.value), f"id {kind}, ids binary").withColumnRenamed("id", id_column)
+    return whole.mapInArrow(lambda batches: _fill(batches, frequent.value, width), f"id {kind}, ids binary").withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
@@ -272,13 +273,13 @@ def _encode_words(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(encoded(batch.column("word").to_pylist()), pa.binary())], ["word", "ids"])
 
 
-def _encode_rare(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+def _encode_rare(batches: Iterator[pa.RecordBatch], model: str, width: str) -> Iterator[pa.RecordBatch]:
     """Each word's place and ids in one value; words arrive in order, and each distinct one is encoded once."""
     encoded, last = _encoder(model), ("", b"")
     for batch in batches:
         words = batch.column("word").to_pylist()
         new = [w for w in dict.fromkeys(words) if w != last[0]]
-        ids = dict([last]) | dict(zip(new, encoded(new)))
+        ids = dict([last]) | {w: np.frombuffer(i, "<u4").astype(width).tobytes() for w, i in zip(new, encoded(new))}
         last = next(reversed(ids.items()))
         placed = [at.to_bytes(4, "little") + ids[w] for at, w in zip(batch.column("at").to_pylist(), words)]
         yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(placed, pa.binary())], ["key", "placed"])
@@ -319,7 +320,7 @@ def _in_pieces(ids: pa.Array, values: Iterator[bytes | str], name: str, kind: pa
         yield pa.RecordBatch.from_arrays([ids.slice(start), pa.array(held, kind)], ["id", name])
 
 
-def _fill(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.RecordBatch]:
+def _fill(batches: Iterator[pa.RecordBatch], frequent: Frequent, width: str) -> Iterator[pa.RecordBatch]:
     codec, table = pa.Codec("zstd"), frequent.table
 
     def filled(batch: pa.RecordBatch) -> Iterator[bytes]:
@@ -333,7 +334,7 @@ def _fill(batches: Iterator[pa.RecordBatch], frequent: Frequent) -> Iterator[pa.
             sizes = np.cumsum(table.sizes[ranks])
             pieces, last = [], 0
             for gap, end in zip(gaps.tolist(), sizes[gaps].tolist()):
-                pieces += (ids[last:end].tobytes(), rare[gap])
+                pieces += (ids[last:end].tobytes(), np.frombuffer(rare[gap], width).astype("<u4").tobytes())
                 last = end
             yield b"".join(pieces) + ids[last:].tobytes()
 
