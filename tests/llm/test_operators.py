@@ -143,6 +143,12 @@ def test_exact_search(spark):
     assert exact_topk.top_k(frame.limit(0), F.col("vec_id") % 10 == 0, 5).count() == 0
 
 
+def test_exact_search_never_broadcasts_its_blocks(spark):
+    found = exact_topk.top_k(vectors(spark)[0], F.col("vec_id") % 10 == 0, 5)
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("bucket_rows", [256, 1])
 def test_approximate_search(spark, bucket_rows):
     frame, usable = vectors(spark)
