@@ -78,11 +78,13 @@ def sync_with_restart(spark: SparkSession, store: RequestStore, source: str, che
 
     The stop happens after the epoch's rows are stored but before the epoch
     is committed, the hardest place to stop.  The restart resumes from the
-    same checkpoint.
+    same checkpoint: it repeats that epoch, then takes all files that have
+    piled up as one micro-batch, so catching up doesn't take a step for
+    every few files.  ``max_files_per_trigger`` holds until the stop.
     """
     try:
         incremental_sync_stream(spark, store, source, checkpoint, max_files_per_trigger, stop_after(stop_epochs))
     except Exception as exc:  # the stream surfaces the stop as a query failure
         if "stopped after epoch" not in str(exc):
             raise
-    return incremental_sync_stream(spark, store, source, checkpoint, max_files_per_trigger)
+    return incremental_sync_stream(spark, store, source, checkpoint)
