@@ -37,3 +37,20 @@ def test_restart_catches_up_in_one_step(spark, tmp_path):
     got = sync_with_restart(spark, RequestStore(spark, str(tmp_path / "store")), str(tmp_path / "in"), str(tmp_path / "c"), 2, 1)
     assert ids(got) == list(range(12))
     assert len(list((tmp_path / "c" / "commits").glob("[0-9]*"))) == 3
+
+
+def test_pages_share_one_part(spark, scratch):
+    store = RequestStore(spark, scratch)
+    append_new_requests(store, fetched(spark, [(0, 0, 0, 9), (0, 9, 0, 9)]))
+    report = gap_repair_paged(store, fetched(spark, [(0, i, 0, 9) for i in (1, 2, 5, 8)]), None, per_page=2)
+    assert sorted(map(tuple, report.collect())) == [(i, (i + 1) // 2, i in (1, 2, 5, 8)) for i in range(1, 9)]
+    assert ids(store.read()) == [0, 1, 2, 5, 8, 9] and len(store.committed_parts()) == 2
+
+
+def test_stop_between_groups_keeps_the_earlier_ones(spark, tmp_path):
+    store = RequestStore(spark, str(tmp_path))
+    rows = stored(spark, [(i, 0, 5, 9) for i in range(6)]).withColumn("page", F.expr("dpRequestId div 2"))
+    part = store.write_groups(rows, "page", "pages")
+    assert ids(store.read()) == []
+    (tmp_path / "parts" / part.rsplit("/", 1)[-1] / "_upto-1").mkdir()  # as a stop after the second group leaves it
+    assert ids(store.read()) == [0, 1, 2, 3]
