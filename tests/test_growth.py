@@ -54,3 +54,11 @@ def test_stop_between_groups_keeps_the_earlier_ones(spark, tmp_path):
     assert ids(store.read()) == []
     (tmp_path / "parts" / part.rsplit("/", 1)[-1] / "_upto-1").mkdir()  # as a stop after the second group leaves it
     assert ids(store.read()) == [0, 1, 2, 3]
+
+
+def test_batches_share_one_part(spark, scratch):
+    store = RequestStore(spark, scratch)
+    batches = fetched(spark, [(0, 1, 0, 7), (1, 1, 0, 8), (1, 2, 0, 8), (4, 3, 0, 9)])
+    log = [tuple(r) for r in batch_progress_log(store, batches).collect()]
+    assert log == [(0, 1, 1, 1, 1), (1, 2, 1, 2, 2), (4, 1, 1, 3, 3)]
+    assert ids(store.read()) == [1, 2, 3] and len(store.committed_parts()) == 1
