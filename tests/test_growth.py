@@ -62,3 +62,9 @@ def test_batches_share_one_part(spark, scratch):
     log = [tuple(r) for r in batch_progress_log(store, batches).collect()]
     assert log == [(0, 1, 1, 1, 1), (1, 2, 1, 2, 2), (4, 1, 1, 3, 3)]
     assert ids(store.read()) == [1, 2, 3] and len(store.committed_parts()) == 1
+
+
+def test_open_sessions_keep_no_single_requests(spark, tmp_path):
+    stored(spark, [(i, 0, 1741300000 + i, 1741300000 + i) for i in range(500)]).write.parquet(str(tmp_path / "in"))
+    assert node_sessions_stream(spark, str(tmp_path / "in"), str(tmp_path / "c"), str(tmp_path / "o")).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/o/open/*").count() <= 3
