@@ -17,11 +17,6 @@ def index_bitmaps(rows: DataFrame, id_col: str = "dpRequestId") -> DataFrame:
     return known.groupBy(F.bitmap_bucket_number("i").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("i")).alias("bits"))
 
 
-def merge_bitmaps(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The bitmaps of the indexes that are in either set."""
-    return one.union(other).groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-
-
 def with_membership(rows: DataFrame, bitmaps: DataFrame, out_col: str, id_col: str = "dpRequestId") -> DataFrame:
     """``rows`` with a boolean ``out_col``: whether the bitmaps hold the row's index."""
     held = bitmaps.select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"))

@@ -68,3 +68,12 @@ def test_open_sessions_keep_no_single_requests(spark, tmp_path):
     stored(spark, [(i, 0, 1741300000 + i, 1741300000 + i) for i in range(500)]).write.parquet(str(tmp_path / "in"))
     assert node_sessions_stream(spark, str(tmp_path / "in"), str(tmp_path / "c"), str(tmp_path / "o")).isEmpty()
     assert spark.read.parquet(f"{tmp_path}/o/open/*").count() <= 3
+
+
+def test_only_ranges_with_repeats_are_compared(spark, tmp_path):
+    rows = [(i, i % 3, 5 + i, 9) for i in (0, 1, 1, 40000, 40001)]
+    stored(spark, rows).write.parquet(str(tmp_path / "in"))
+    state = running_node_state(spark, str(tmp_path / "in"), str(tmp_path / "c"), str(tmp_path / "o")).first()
+    assert (state["dpRequestId"], state["status"], state["nodes_count"]) == (40001, 40001 % 3, 4)
+    seen = spark.read.parquet(f"{tmp_path}/o/seen/*").orderBy("bucket")
+    assert [r["repeats"] for r in seen.collect()] == [False, True, False]
