@@ -47,8 +47,8 @@ def first_full_index(store: RequestStore, chain: ChainHead, client_factory: Call
     for number, start in enumerate(range(0, length, size), 1):
         if store.has_part(f"range-{number}"):
             continue
-        ids = spark.range(start, min(start + size, length)).withColumnRenamed("id", "dpRequestId")
-        fetched = spark.read.schema(FETCH_SCHEMA).parquet(results.write(fetch_records(ids, client_factory, retries, delay), number))
+        ids = spark.range(start, min(start + size, length), numPartitions=spark.sparkContext.defaultParallelism).withColumnRenamed("id", "dpRequestId")
+        fetched = spark.read.schema(FETCH_SCHEMA).parquet(results.write(fetch_records(ids, client_factory, retries, delay, dealt=True), number))
         append_new_requests(store, records_of(fetched).withColumn("local_created_at", F.lit(stamp).cast("bigint")), f"range-{number}")
     report = daily_report_export(store.read(), versions.latest(), versions, report_dir, as_of)
     return _range_log(store.read(), results.all(FETCH_SCHEMA), length, size), report

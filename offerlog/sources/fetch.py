@@ -91,14 +91,16 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 
 def fetch_records(ids: DataFrame, client_factory: Callable[[], Client], retries: int = RETRIES,
                   delay: float = DELAY, id_col: str = "dpRequestId", first_attempt: int = 1,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, dealt: bool = False) -> DataFrame:
     """One row per index of ``ids``: outcome, attempts and the record fields.
 
     ``outcome`` is ``ok``, ``failed`` (the connection dropped on every one
     of ``retries + 1`` attempts) or ``error`` (the record could not be
     read).  Record fields are NULL unless the outcome is ``ok``.  The ids are
     dealt evenly over ``partitions`` tasks (default: the session's cores),
-    each with its own client; that also caps the open connections.
+    each with its own client; that also caps the open connections.  With
+    ``dealt``, the partitions of ``ids`` stay as they are, so that a client
+    which reads ahead gets runs of neighbouring indexes.
     """
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,7 +110,8 @@ def fetch_records(ids: DataFrame, client_factory: Callable[[], Client], retries:
             if rows:
                 yield _frame(rows)
 
-    return _spread(ids.select(F.col(id_col).cast("bigint").alias(id_col)), partitions).mapInPandas(fetch_partition, FETCH_SCHEMA)
+    wanted = ids.select(F.col(id_col).cast("bigint").alias(id_col))
+    return (wanted if dealt else _spread(wanted, partitions)).mapInPandas(fetch_partition, FETCH_SCHEMA)
 
 
 def _spread(ids: DataFrame, partitions: int | None) -> DataFrame:

@@ -77,3 +77,15 @@ def test_only_ranges_with_repeats_are_compared(spark, tmp_path):
     assert (state["dpRequestId"], state["status"], state["nodes_count"]) == (40001, 40001 % 3, 4)
     seen = spark.read.parquet(f"{tmp_path}/o/seen/*").orderBy("bucket")
     assert [r["repeats"] for r in seen.collect()] == [False, True, False]
+
+
+class Echo:
+    def fetch(self, i, attempt):
+        return (NODE, 1, 1, 1, 1, 60, 0, 0, 1741300000)
+
+
+def test_dealt_indexes_stay_together(spark):
+    ship_package(spark)
+    wanted = spark.range(0, 80, numPartitions=4).withColumnRenamed("id", "dpRequestId")
+    got = fetch_records(wanted, Echo, dealt=True).groupBy(F.spark_partition_id()).agg(F.min("dpRequestId"), F.max("dpRequestId"))
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [(0, 19), (20, 39), (40, 59), (60, 79)]
