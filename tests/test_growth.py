@@ -89,3 +89,11 @@ def test_dealt_indexes_stay_together(spark):
     wanted = spark.range(0, 80, numPartitions=4).withColumnRenamed("id", "dpRequestId")
     got = fetch_records(wanted, Echo, dealt=True).groupBy(F.spark_partition_id()).agg(F.min("dpRequestId"), F.max("dpRequestId"))
     assert sorted(tuple(r)[1:] for r in got.collect()) == [(0, 19), (20, 39), (40, 59), (60, 79)]
+
+
+def test_correction_loses_no_record_beside_a_changed_one(spark, tmp_path):
+    stored(spark, [(1, 0, 5, 10), (1, 1, 5, 90), (2, 0, 5, 10)]).write.parquet(str(tmp_path / "base"))
+    old, new = RequestStore(spark, str(tmp_path / "old"), base=[str(tmp_path / "base")]), RequestStore(spark, str(tmp_path / "new"))
+    changes = refresh_stored_records(old, fetched(spark, [(0, 1, 1, 50)]), new)
+    assert [(r["dpRequestId"], r["status"], r["local_created_at"]) for r in changes.collect()] == [(1, 1, 10)]
+    assert ids(new.read()) == [1, 1, 2]
