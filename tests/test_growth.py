@@ -64,6 +64,20 @@ def test_batches_share_one_part(spark, scratch):
     assert ids(store.read()) == [1, 2, 3] and len(store.committed_parts()) == 1
 
 
+class Watched(RequestStore):
+    def write_groups(self, rows, key, name):
+        self.plan = rows._jdf.queryExecution().executedPlan().toString()
+        return super().write_groups(rows, key, name)
+
+
+def test_batch_log_shuffles_only_new_records_by_index(spark, scratch):
+    store = Watched(spark, scratch)
+    append_new_requests(store, fetched(spark, [(0, 1, 0, 7)]))
+    batch_progress_log(store, fetched(spark, [(2, 1, 5, 8), (2, 3, 5, 9), (3, 3, 6, 8)]))
+    assert store.plan.count("Exchange hashpartitioning(dpRequestId") == 1
+    assert sorted((r["dpRequestId"], r["status"]) for r in store.read().collect()) == [(1, 0), (3, 5)]
+
+
 def test_open_sessions_keep_no_single_requests(spark, tmp_path):
     stored(spark, [(i, 0, 1741300000 + i, 1741300000 + i) for i in range(500)]).write.parquet(str(tmp_path / "in"))
     assert node_sessions_stream(spark, str(tmp_path / "in"), str(tmp_path / "c"), str(tmp_path / "o")).isEmpty()
