@@ -8,9 +8,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,17 @@ def test_rare_words_find_their_place(spark, monkeypatch):
     test_encoding_round_trip(spark)
 
 
+def test_frequent_words_are_no_python_objects():
+    n = 100_000
+    top = pa.table({"hash": np.arange(n), "ids": pa.array([i.to_bytes(4, "little") for i in range(n)])})
+    tracemalloc.start()
+    frequent = bpe.Frequent(top)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * n
+    assert frequent.table.join(np.array([7, n, n - 1])).tolist() == [7, n - 1]
+
+
 def test_words_encode_like_whole_texts():
     from tokenizers import Tokenizer
 
