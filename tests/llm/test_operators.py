@@ -103,6 +103,12 @@ def test_rare_words_find_their_place(spark, monkeypatch):
     test_encoding_round_trip(spark)
 
 
+def test_encoding_shuffles_no_texts(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "FREQUENT", 3)
+    ids = bpe.encode(documents(spark, odd_texts()), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert "Exchange" not in ids._jdf.queryExecution().executedPlan().toString()
+
+
 def test_frequent_words_are_no_python_objects():
     n = 100_000
     top = pa.table({"hash": np.arange(n), "ids": pa.array([i.to_bytes(4, "little") for i in range(n)])})
